@@ -91,14 +91,21 @@ def merge_staged(spark: SparkSession, lake_dir: str, run_ts: datetime = RUN_TIME
 
 
 def load_customer_dimension(spark: SparkSession, lake_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
-    """Run the incremental dimension load once; the published dimension afterwards.
+    """Run the incremental dimension load once; the published dimension afterwards."""
+    return load_dimension_over(spark, lake_dir, table_path(lake_dir, "profile_silver"), run_ts)
 
-    A load rejected by the column limits leaves the dimension as it was.
+
+def load_dimension_over(spark: SparkSession, lake_dir: str, silver: str | DataFrame,
+                        run_ts: datetime = RUN_TIME) -> DataFrame:
+    """Load the lake's dimension from the given silver rows; the dimension afterwards.
+
+    A load rejected by the column limits is logged FAILED and leaves the dimension
+    and the job's mark as they were.
     """
     configure(spark)
     lake = scenario_lake(spark, lake_dir, "dimension-load", dimension=True)
     try:
-        load_dimension(lake, table_path(lake_dir, "profile_silver"), run_ts)
+        load_dimension(lake, silver, run_ts)
     except LoadRejected:
         pass
     return lake.dimension.read()
