@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,12 @@ def is_valid(feed: Feed) -> Column:
 
 
 def validate(df: DataFrame, feed: Feed) -> DataFrame:
-    """Rows that pass the silver rules, unchanged, repeats kept."""
-    return df.where(is_valid(feed))
+    """Rows that pass the silver rules, unchanged, repeats kept.
+
+    Filters on the bare conjunction (a NULL result drops the row just as false does),
+    so the not-null and range rules reach the Parquet scan as pushed filters.
+    """
+    return df.where(reduce(lambda a, b: a & b, not_null(*feed.required) + positive(*feed.positive)))
 
 
 def rejected(df: DataFrame, feed: Feed) -> DataFrame:

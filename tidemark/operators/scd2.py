@@ -24,8 +24,8 @@ CLASS_ORDER = {"new": 0, "changed": 1}
 
 
 def current_rows(dim: DataFrame) -> DataFrame:
-    """Open versions: rows flagged current (a NULL flag is not current)."""
-    return dim.where(F.coalesce(F.col("is_current"), F.lit(False)))
+    """Open versions: rows flagged current (a NULL flag is not current; pushed to the scan)."""
+    return dim.where(F.col("is_current"))
 
 
 def closed_rows(dim: DataFrame) -> DataFrame:
@@ -35,20 +35,24 @@ def closed_rows(dim: DataFrame) -> DataFrame:
 def classify(staged: DataFrame, dim: DataFrame) -> DataFrame:
     """Staged rows plus ``change_class``: 'new', 'changed' or 'unchanged'.
 
-    One inner join of staged keys to current rows; the per-key aggregate reuses the
-    join's hash partitioning on the key, so the pair costs one shuffle of each side.
+    One left join of staged rows to current rows, then a per-key aggregate that
+    reuses the join's hash partitioning: each side is scanned and shuffled once.
+    A key with several current rows is 'changed' if it differs from any of them.
     """
-    current = current_rows(dim).select(KEY, *[F.col(c).alias(f"_cur_{c}") for c in TRACKED])
-    flags = (staged.select(KEY, *TRACKED).join(current, KEY)
-             .groupBy(KEY)
-             .agg(F.max(differs([F.col(c) for c in TRACKED],
-                                [F.col(f"_cur_{c}") for c in TRACKED])).alias("_changed")))
-    return (staged.join(flags, KEY, "left")
-            .withColumn("change_class",
-                        F.when(F.col("_changed").isNull(), "new")
-                        .when(F.col("_changed"), "changed")
-                        .otherwise("unchanged"))
-            .drop("_changed"))
+    current = current_rows(dim).select(KEY, F.lit(True).alias("_has_current"),
+                                       *[F.col(c).alias(f"_cur_{c}") for c in TRACKED])
+    change = differs([F.col(c) for c in TRACKED], [F.col(f"_cur_{c}") for c in TRACKED])
+    carried = [c for c in staged.columns if c != KEY]
+    per_key = (staged.join(current, KEY, "left")
+               .groupBy(KEY)
+               .agg(*[F.first(c).alias(c) for c in carried],
+                    F.max("_has_current").alias("_has_current"),
+                    F.max(F.when(F.col("_has_current"), change)).alias("_changed")))
+    return (per_key.withColumn("change_class",
+                               F.when(F.col("_has_current").isNull(), "new")
+                               .when(F.col("_changed"), "changed")
+                               .otherwise("unchanged"))
+            .select(KEY, *carried, "change_class"))
 
 
 def changed_rows(staged: DataFrame, dim: DataFrame) -> DataFrame:
