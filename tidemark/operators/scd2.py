@@ -1,6 +1,6 @@
 """Type-2 slowly changing dimension maintenance, entirely in Spark.
 
-Contract of one merge at run time R, per staged business key:
+Semantics of one merge at run time R, per staged business key:
   no current row            -> open a version [R, NULL)
   differs from a current row -> close every current row at R, open a version [R, NULL)
   equal to its current row  -> nothing

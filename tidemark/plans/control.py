@@ -103,7 +103,7 @@ def batch_cycle(spark: SparkSession, lake_dir: str, run_ts: datetime = RUN_TIME)
     return lake.marks.table()
 
 
-# ---- reference SQL (DuckDB) ----
+# ---- check SQL (DuckDB), used by the tests ----
 
 def _mark(job: str) -> str:
     return f"(SELECT max(last_processed_timestamp) FROM job_marks WHERE job_name = '{job}')"

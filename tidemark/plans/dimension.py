@@ -152,7 +152,7 @@ def replay_silver_history(spark: SparkSession, lake_dir: str) -> DataFrame:
     return rebuild_dimension(staged.select(CUSTOMER_KEY, *TRACKED, F.col("_run").alias("run_ts")))
 
 
-# ---- reference SQL (DuckDB) ----
+# ---- check SQL (DuckDB), used by the tests ----
 
 _DIFF = " OR ".join(f"coalesce(s.{c}, '') <> coalesce(c.{c}, '')" for c in TRACKED)
 

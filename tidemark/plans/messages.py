@@ -50,7 +50,7 @@ def transaction_message_roundtrip(spark: SparkSession, lake_dir: str) -> DataFra
         *TRANSACTIONS.payload_columns, "ingestion_time")
 
 
-# ---- reference SQL (DuckDB) ----
+# ---- check SQL (DuckDB), used by the tests ----
 # DuckDB rejects the NaN token that Spark's JSON reader accepts, so the check SQL
 # marks it before parsing.
 

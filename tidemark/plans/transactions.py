@@ -132,7 +132,7 @@ def failed_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
     return rejected(open_table(spark, lake_dir, "txn_bronze"), TRANSACTIONS)
 
 
-# ---- reference SQL (DuckDB) ----
+# ---- check SQL (DuckDB), used by the tests ----
 
 _COLS = ("transaction_id, customer_id, account_id, transaction_type, merchant, amount, city, risk_rating, device_id, "
          "channel, event_timestamp, ingestion_time, year, month, day")
@@ -196,3 +196,25 @@ EMPTY_INCREMENT_SQL = _twice_sql(TRANSACTION_RUN_METRICS_SQL, _MARK)
 MISSING_SOURCE_SQL = f"""SELECT 'txn_bronze_to_silver' AS job_name, CAST(0 AS BIGINT) AS records_read,
   CAST(0 AS BIGINT) AS records_written, CAST(0 AS BIGINT) AS records_rejected, 'FAILED' AS status,
   true AS error_present, {_MARK} AS mark_after"""
+
+
+def silver_cross_run_duplicates(spark: SparkSession, lake_dir: str,
+                                cuts: tuple[datetime, ...] = CUT_TIMES) -> DataFrame:
+    """Transaction ids that successive refine runs wrote to silver more than once.
+
+    Dedup sees one run at a time, so a redelivery that lands after a cut enters silver
+    again. One row per such id: how many silver rows it has and its first and last
+    processed_timestamp. Aggregated with map-side partial aggregation per id.
+    """
+    configure(spark)
+    silver = refine_transactions_three_runs(spark, lake_dir, cuts)
+    return (silver.groupBy("transaction_id")
+            .agg(F.count(F.lit(1)).cast("long").alias("silver_rows"),
+                 F.min("processed_timestamp").alias("first_processed"),
+                 F.max("processed_timestamp").alias("last_processed"))
+            .where(F.col("silver_rows") > 1))
+
+
+def cross_run_duplicates_sql(cuts: tuple[datetime, ...] = CUT_TIMES) -> str:
+    return f"""SELECT transaction_id, CAST(count(*) AS BIGINT) AS silver_rows, min(processed_timestamp) AS first_processed,
+  max(processed_timestamp) AS last_processed FROM ({three_run_transactions_sql(cuts)}) GROUP BY transaction_id HAVING count(*) > 1"""
