@@ -149,7 +149,7 @@ def load_dimension(lake: Lake, silver: str | DataFrame, run_ts: datetime, *,
                     raise LoadRejected(f"staged values exceed column limits: {detail}")
             current = lake.dimension.current()
             classified = replace_table(classify(staged, current), lake.layout.changes)
-            start = next_key_base(lake.dimension.read())
+            start = next_key_base(lake.dimension.latest_version())
             parts = merge_current(current, classified, F.lit(run_ts).cast("timestamp"), start)
             version = lake.dimension.write_version(parts, record.run_id)
             lake.marks.commit(DIMENSION_JOB, next_mark, run_ts, published=version)

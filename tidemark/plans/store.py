@@ -72,6 +72,10 @@ class DimensionStore:
     version's open rows plus every published version's closed rows, so a load
     rewrites open versions only and closed history is never rewritten. A version
     becomes visible when the job's mark row naming it is appended.
+
+    The largest surrogate key always sits in the newest version: a load that closes
+    a row also opens one with a larger key, and an imported table writes all of its
+    rows into its version. So key allocation reads one version, not all history.
     """
 
     def __init__(self, spark: SparkSession, root: str, marks: MarkLog, job: str = DIMENSION_JOB):
@@ -93,6 +97,14 @@ class DimensionStore:
         paths = [f"{v}/state=closed" for v in self.versions()]
         return read_or_empty(self.spark, paths, schemas.CUSTOMER_DIMENSION)
 
+    def latest_version(self) -> DataFrame:
+        """Every row the newest version wrote (its open and its just-closed rows)."""
+        versions = self.versions()
+        if not versions:
+            return self.spark.createDataFrame([], schemas.CUSTOMER_DIMENSION)
+        return read_or_empty(self.spark, [f"{versions[-1]}/state=current", f"{versions[-1]}/state=closed"],
+                             schemas.CUSTOMER_DIMENSION)
+
     def read(self) -> DataFrame:
         return self.closed().unionByName(self.current()).select(*DIMENSION_COLUMNS)
 
