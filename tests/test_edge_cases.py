@@ -15,6 +15,7 @@ from tidemark.operators.keys import number_rows
 from tidemark.operators.quality import dedupe, length_violations, since, stage_latest, validate
 from tidemark.operators.scd2 import classify, empty_dimension, scd2_merge
 from tidemark.sources.control import micros
+from tidemark.sources.jdbc import conform
 from tidemark.sources.messages import encode_messages, parse_messages
 
 
@@ -166,3 +167,11 @@ def test_encode_parse_roundtrip_keeps_nan_nulls_and_unicode(spark):
     back = parse_messages(encode_messages(rows, TRANSACTIONS.payload), TRANSACTIONS.payload)
     cols = TRANSACTIONS.payload_columns
     assert back.exceptAll(rows.select(*cols)).count() == 0 and rows.select(*cols).exceptAll(back).count() == 0
+
+
+def test_conform_fails_on_over_long_values(spark):
+    ok = spark.createDataFrame([("C", "n", "e", "1" * 30, "c", "r", None)], schemas.STAGED_PROFILE)
+    assert conform(ok).count() == 1
+    bad = spark.createDataFrame([("C", "n", "e", "1" * 31, "c", "r", None)], schemas.STAGED_PROFILE)
+    with pytest.raises(Exception, match="phone longer than 30"):
+        conform(bad).collect()
