@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     byte_bpe,
     fingerprints,
+    jaccard_join,
     line_dedup,
     mixing,
     quality_classifier,
@@ -38,6 +39,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of each document under links of 90 % similarity in 3-word shingles."""
+    return jaccard_join.near_duplicate_classes(_documents(spark, folder), words=3, percent=90)
+
+
 def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that an earlier 20-word window has too, and a digest of the rest."""
     kept = substring_dedup.drop_repeated_passages(_documents(spark, folder))
