@@ -13,7 +13,7 @@ pairs, yet no link between two classes is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ CELL_BITS = 20
 CELL_PARTS = 16
 LONGEST = 8
 VERIFY_COST = 20.0
+SUMMARY_CELLS = 256
+# Sets are compared by the upper 48 bits of their hashes.
+KEPT_SHIFT = np.uint64(16)
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +60,11 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, words: int) -> tuple[np.ndar
     return shingles[new], np.searchsorted(text[new], np.arange(len(count) + 1))
 
 
+def summary(shingles: np.ndarray) -> np.ndarray:
+    """How many of the hashes fall into each cell; two sets share at most the sum of the lesser counts."""
+    return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=SUMMARY_CELLS).astype(np.uint32)
+
+
 def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
@@ -134,10 +142,10 @@ def prefix_lengths(levels: np.ndarray, first: np.ndarray, percent: int, usual: f
 def candidates(docs: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
     """Documents that share a prefix shingle with another one.
 
-    Returns ``doc_id, n, k, shingles, shared``: the size of the set, the
-    document's k, all hashes in the common order as packed bytes, and the
-    prefix shingles that occur in other prefixes too. Only documents in
-    ``chosen`` take part.
+    Returns ``doc_id, n, k, shared, cells, shingles``: the size of the set, the
+    document's k, the prefix shingles that occur in other prefixes too, the
+    number of shingles in each of SUMMARY_CELLS cells, and all hashes. Only
+    documents in ``chosen`` take part.
     """
     rows, layout = shards.bucketed(docs.withColumn("doc_id", F.col("doc_id").cast("bigint")))
     levels = frequency_levels(docs, words)
@@ -175,10 +183,12 @@ def candidates(docs: DataFrame, chosen: DataFrame, words: int, percent: int) ->
         inside = inside[common[np.searchsorted(keys, shingles[inside])]]
         cut = np.searchsorted(inside, first)
         some = np.flatnonzero(np.diff(cut))
+        sets = [np.sort(shingles[first[i]:first[i + 1]]) for i in some]
         return pa.table({
             "doc_id": table["doc_id"].take(pa.array(some)), "n": np.diff(first)[some], "k": k[some],
-            "shingles": pa.array([shingles[first[i]:first[i + 1]].tobytes() for i in some], pa.binary()),
-            "shared": pa.array([shingles[inside[cut[i]:cut[i + 1]]].view(np.int64) for i in some], pa.list_(pa.int64()))})
+            "shared": pa.array([shingles[inside[cut[i]:cut[i + 1]]].view(np.int64) for i in some], pa.list_(pa.int64())),
+            "cells": pa.array([shards.pack(summary(x)) for x in sets], pa.binary()),
+            "shingles": pa.array([shards.pack_sorted(x >> KEPT_SHIFT) for x in sets], pa.binary())})
 
     by_bucket = rows.groupBy("bucket")
     members = chosen.select(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(layout.buckets)).cast("int").alias("bucket"),
@@ -187,29 +197,50 @@ def candidates(docs: DataFrame, chosen: DataFrame, words: int, percent: int) ->
                .groupBy("shard").applyInArrow(answer, shards.ANSWERS))
     right = answers.unionByName(members, allowMissingColumns=True)
     return by_bucket.cogroup(right.groupBy("bucket")).applyInArrow(
-        collect, "doc_id bigint, n bigint, k bigint, shingles binary, shared array<bigint>")
+        collect, "doc_id bigint, n bigint, k bigint, shared array<bigint>, cells binary, shingles binary")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``u, v`` of documents that are similar: first their prefixes are compared, then the sets."""
+def _both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairs ``u, v`` with the columns of the one as ``u_...`` and of the other as ``v_...``."""
+    for side in "uv":
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns)), side)
+    return pairs.select("u", "v", *(f"{side}_{c}" for side in "uv" for c in columns))
+
+
+def _filtered(pairs: DataFrame, test: Callable[..., bool], columns: list[str]) -> DataFrame:
+    """The pairs whose values pass a test of ``u``'s values and then ``v``'s."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b, k in zip(batch["a"], batch["b"], batch["k"].to_pylist(), strict=True):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                prefix = [x[:len(x) - (percent * len(x) + 99) // 100 + k] for x in (a, b)]
-                common = len(np.intersect1d(*prefix, assume_unique=True))
-                if common >= k:
-                    common = len(np.intersect1d(a, b, assume_unique=True))
-                    keep.append(100 * common >= percent * (len(a) + len(b) - common))
-                else:
-                    keep.append(False)
-            yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
-
-    left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"), F.col("k").alias("ka"))
-    right = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"), F.col("k").alias("kb"))
-    return (pairs.join(left, "u").join(right, "v").select("u", "v", "a", "b", F.least("ka", "kb").alias("k"))
-            .mapInArrow(run, "u bigint, v bigint"))
+            values = [batch[f"{side}_{c}"].to_pylist() for side in "uv" for c in columns]
+            yield batch.select(["u", "v"]).filter(pa.array([test(*x) for x in zip(*values, strict=True)], pa.bool_()))
+
+    return pairs.mapInArrow(run, "u bigint, v bigint")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``u, v`` of documents that are similar.
+
+    Prefixes and summaries, which are short, rule out most pairs; the sets of
+    the others are compared. Neither test can lose a similar pair.
+    """
+    def alike(common: int, a: int, b: int) -> bool:
+        return 100 * common >= percent * (a + b - common)
+
+    def possible(n_a, k_a, shared_a, cells_a, n_b, k_b, shared_b, cells_b) -> bool:
+        if len(set(shared_a).intersection(shared_b)) < min(k_a, k_b):
+            return False
+        a, b = shards.unpack(cells_a, np.uint32), shards.unpack(cells_b, np.uint32)
+        return alike(int(np.minimum(a, b).sum()), n_a, n_b)
+
+    def similar(a, b) -> bool:
+        a, b = shards.unpack_sorted(a, np.uint64), shards.unpack_sorted(b, np.uint64)
+        return alike(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
+
+    short = ["n", "k", "shared", "cells"]
+    left = written(_filtered(_both(pairs, sets, short), possible, short), "pairs")
+    # Only the sets in question travel. Spark sends their ids to the scan if it finds them small.
+    ids = written(left.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "ids")
+    return _filtered(_both(left, sets.join(ids, "doc_id", "left_semi"), ["shingles"]), similar, ["shingles"])
 
 
 def link_classes(sets: DataFrame, percent: int, most_rounds: int = 8) -> DataFrame:
