@@ -61,8 +61,12 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, words: int) -> tuple[np.ndar
 
 
 def summary(shingles: np.ndarray) -> np.ndarray:
-    """How many of the hashes fall into each cell; two sets share at most the sum of the lesser counts."""
-    return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=SUMMARY_CELLS).astype(np.uint32)
+    """How many of the hashes fall into each cell, 255 meaning that many or more.
+
+    Two sets share at most the sum of the lesser counts.
+    """
+    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=SUMMARY_CELLS)
+    return np.minimum(counts, 255).astype(np.uint8)
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -187,7 +191,7 @@ def candidates(docs: DataFrame, chosen: DataFrame, words: int, percent: int) ->
         return pa.table({
             "doc_id": table["doc_id"].take(pa.array(some)), "n": np.diff(first)[some], "k": k[some],
             "shared": pa.array([shingles[inside[cut[i]:cut[i + 1]]].view(np.int64) for i in some], pa.list_(pa.int64())),
-            "cells": pa.array([shards.pack(summary(x)) for x in sets], pa.binary()),
+            "cells": pa.array([summary(x).tobytes() for x in sets], pa.binary()),
             "shingles": pa.array([shards.pack_sorted(x >> KEPT_SHIFT) for x in sets], pa.binary())})
 
     by_bucket = rows.groupBy("bucket")
@@ -229,8 +233,8 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def possible(n_a, k_a, shared_a, cells_a, n_b, k_b, shared_b, cells_b) -> bool:
         if len(set(shared_a).intersection(shared_b)) < min(k_a, k_b):
             return False
-        a, b = shards.unpack(cells_a, np.uint32), shards.unpack(cells_b, np.uint32)
-        return alike(int(np.minimum(a, b).sum()), n_a, n_b)
+        least = np.minimum(np.frombuffer(cells_a, np.uint8), np.frombuffer(cells_b, np.uint8))
+        return int(least.max()) == 255 or alike(int(least.sum()), n_a, n_b)
 
     def similar(a, b) -> bool:
         a, b = shards.unpack_sorted(a, np.uint64), shards.unpack_sorted(b, np.uint64)
@@ -243,15 +247,24 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _filtered(_both(left, sets.join(ids, "doc_id", "left_semi"), ["shingles"]), similar, ["shingles"])
 
 
-def link_classes(sets: DataFrame, percent: int, most_rounds: int = 8) -> DataFrame:
+def distinct_lists(lists: DataFrame) -> DataFrame:
+    """One shingle for each set of documents: those of a shared passage mostly have the same ones."""
+    members = lists.groupBy("shingle").agg(
+        F.count("*").alias("c"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("h"))
+    return lists.join(members.groupBy("c", "h").agg(F.min("shingle").alias("shingle")).where("c > 1").select("shingle"),
+                      "shingle")
+
+
+def link_classes(sets: DataFrame, percent: int, most_rounds: int = 4) -> DataFrame:
     """``u, v`` for each candidate that is in a class with a smaller one, the smallest being ``v``.
 
     In each round every list of documents with a common prefix shingle names one
     member, and those of other classes are compared with it. When the pairs of
-    documents from different classes are few, all of them are compared.
+    documents from different classes are few, or a round links nothing new, all
+    of them are compared.
     """
-    lists = sets.select("doc_id", "n", F.explode("shared").alias("shingle"))
-    links = no_links(sets.sparkSession)
+    lists = written(distinct_lists(sets.select("doc_id", "n", F.explode("shared").alias("shingle"))), "lists")
+    links, n_links, stuck = no_links(sets.sparkSession), 0, False
     for turn in range(most_rounds + 1):
         labelled = (lists.join(links.select(F.col("u").alias("doc_id"), F.col("v").alias("root")), "doc_id", "left")
                     .withColumn("root", F.coalesce("root", "doc_id")))
@@ -261,7 +274,7 @@ def link_classes(sets: DataFrame, percent: int, most_rounds: int = 8) -> DataFra
         work = mixed.agg(F.sum("c"), F.sum((F.col("c") * F.col("c") - F.col("same")) / 2)).first()
         if not work[0]:
             return links
-        last = turn == most_rounds or work[1] <= 8 * work[0]
+        last = stuck or turn == most_rounds or work[1] <= 8 * work[0]
         ours = labelled.join(mixed.select("shingle"), "shingle")
         if last:
             others = ours.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "root")))
@@ -278,6 +291,7 @@ def link_classes(sets: DataFrame, percent: int, most_rounds: int = 8) -> DataFra
         links = components(links.unionAll(verified(pairs, sets, percent)))
         if last:
             return links
+        stuck, n_links = links.count() == n_links, links.count()
     return links
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 ANSWERS = "bucket int, kind int, shard int, bits binary"
 
 
