@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from tidemark.llm.text_arrays import WHITE_SPACE, hash_spans, hash_windows, mix, split_words
+from tidemark.llm.text_arrays import WHITE_SPACE, hash_spans, hash_windows, mix, pieces, split_words, utf8
 
 _UPPER = np.zeros(256, dtype=bool)
 _UPPER[ord("A"):ord("Z") + 1] = True
@@ -49,6 +50,22 @@ def ngrams(raw: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.ndarray,
     return found, np.searchsorted(text[order], np.arange(n_texts + 1))
 
 
+def counted(texts: pa.Array | pa.ChunkedArray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-gram ids of each text, how often each occurs, and where each text's start.
+
+    Works through the texts a little at a time, so that a training sample fits the driver.
+    """
+    ids, counts, sizes = [], [], [0]
+    for part in pieces(pa.table({"text": texts}), most_bytes=1 << 19):
+        found, first = ngrams(*utf8(part["text"]), bits)
+        for a, b in zip(first[:-1], first[1:], strict=True):
+            own, n = np.unique(found[a:b].astype(np.int32), return_counts=True)
+            ids.append(own)
+            counts.append(n.astype(np.float32))
+            sizes.append(len(own))
+    return np.concatenate([np.empty(0, np.int32), *ids]), np.concatenate([np.empty(0, np.float32), *counts]), np.cumsum(sizes)
+
+
 def distinct(ids: np.ndarray, first: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of each text without repeats."""
     seen, keep = np.empty(1 << bits, np.int64), np.zeros(len(ids), dtype=bool)

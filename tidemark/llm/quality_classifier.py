@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.features import calibrate, distinct, ngrams, sigmoid, sums
+from tidemark.llm.features import calibrate, counted, distinct, ngrams, sigmoid, sums
 from tidemark.llm.labelled import held_out, training_sample
 from tidemark.llm.text_arrays import pieces, utf8
 
@@ -61,13 +61,13 @@ def fit(texts: pa.ChunkedArray, labels: np.ndarray) -> Model:
     if len(set(labels.tolist())) < 2:
         share = (labels.sum() + 1) / (len(labels) + 2)
         return Model(np.zeros(1 << BITS), 0.0, float(np.log(share / (1 - share))))
-    ids, first = distinct(*ngrams(*utf8(texts), BITS), BITS)
+    ids, _, first = counted(texts, BITS)
     row = np.repeat(labels, np.diff(first))
     size = 1 << BITS
     ones, zeros = (np.bincount(ids[row == k], minlength=size) + 1.0 for k in (1, 0))
     ratio = np.log(ones / (labels == 1).sum()) - np.log(zeros / (labels == 0).sum())
     # Rows of unit-like length, whatever the text's.
-    values = ratio[ids] / np.repeat(np.sqrt(np.maximum(np.diff(first), 1)), np.diff(first))
+    values = ratio.astype(np.float32)[ids] / np.repeat(np.sqrt(np.maximum(np.diff(first), 1)), np.diff(first))
     signs = np.where(labels == 1, 1.0, -1.0)
     margins, fold = np.empty(len(labels)), np.arange(len(labels)) % 3 == 0
     for part in (fold, ~fold):  # margins of rows that the weights haven't seen, for calibration
@@ -80,7 +80,7 @@ def fit(texts: pa.ChunkedArray, labels: np.ndarray) -> Model:
     return Model(descend(ids, first, values, signs) * ratio, slope, intercept)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, least: float = 0.5) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, least: float = 0.5) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every document.
 
     The model sees at most ``most_rows`` labelled texts, none of the held-out

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.features import calibrate, ngrams, sigmoid, sums
+from tidemark.llm.features import calibrate, counted, ngrams, sigmoid, sums
 from tidemark.llm.labelled import training_sample
 from tidemark.llm.text_arrays import code_points, hash_spans, hash_windows, pieces, split_lines, split_words, utf8
 
@@ -32,13 +32,11 @@ class Model:
     slope: float
     intercept: float
 
-    def margins(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        ids, first = ngrams(raw, offsets, BITS)
-        return sums(self.weights[ids], first) / np.maximum(np.diff(first), 1)
-
     def score(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probability that a text is of good quality."""
-        return sigmoid(self.slope * self.margins(raw, offsets) + self.intercept)
+        ids, first = ngrams(raw, offsets, BITS)
+        margins = sums(self.weights[ids], first) / np.maximum(np.diff(first), 1)
+        return sigmoid(self.slope * margins + self.intercept)
 
 
 def fit(texts: pa.ChunkedArray, labels: np.ndarray, rounds: int = 15, rate: float = 0.5, seed: int = 3) -> Model:
@@ -52,22 +50,17 @@ def fit(texts: pa.ChunkedArray, labels: np.ndarray, rounds: int = 15, rate: floa
     if len(set(labels[fitted].tolist())) < 2 or len(set(labels[~fitted].tolist())) < 2:
         share = (labels.sum() + 1) / (len(labels) + 2)
         return Model(weights, 0.0, float(np.log(share / (1 - share))))
-    raw, offsets = utf8(texts)
-    ids, first = ngrams(raw, offsets, BITS)
-    rows = []
-    for i in range(len(labels)):
-        own, n = np.unique(ids[first[i]:first[i + 1]], return_counts=True)
-        rows.append((own, n / max(n.sum(), 1)))
+    ids, counts, first = counted(texts, BITS)
+    shares = counts / np.repeat(np.maximum(sums(counts, first), 1), np.diff(first))
     order, rare = np.random.default_rng(seed), len(labels) / 2 / np.maximum(np.bincount(labels, minlength=2), 1)
     for _ in range(rounds):
         for i in order.permutation(np.flatnonzero(fitted)):
-            own, x = rows[i]
+            own, x = ids[first[i]:first[i + 1]], shares[first[i]:first[i + 1]]
             step = rare[labels[i]] * (sigmoid(weights[own] @ x) - labels[i]) * x
             square[own] += step ** 2
             weights[own] -= rate * step / np.sqrt(square[own])
-    model = Model(weights, 1.0, 0.0)
-    model.slope, model.intercept = calibrate(model.margins(raw, offsets)[~fitted], labels[~fitted])
-    return model
+    margins = sums(weights[ids] * shares, first)
+    return Model(weights, *calibrate(margins[~fitted], labels[~fitted]))
 
 
 def _earlier(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -113,7 +106,7 @@ def measure(raw: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def quality_rules(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, least_words: int = 50,
+def quality_rules(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, least_words: int = 50,
                   most_repeated: int = 50, least: float = 0.5) -> DataFrame:
     """Counts and verdict of every document.
 
