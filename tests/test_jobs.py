@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.feeds import DIMENSION_JOB, PROFILES, TRANSACTIONS
+from tidemark.operators.quality import since
 from tidemark.plans.ingest import resume_ingest
 from tidemark.plans.jobs import LoadRejected, load_dimension, refine, write_increment
 from tidemark.plans.store import Lake
 from tidemark.sources.control import micros
 from tidemark.sources.lake import read_or_empty, table_path
+from tidemark.sources.messages import parse_messages
 
 
 def R(day):
@@ -102,3 +104,43 @@ def test_restarted_stream_writes_every_record_once(spark, sf01):
     parsed = spark.read.parquet(table_path(sf01, "profile_messages"))
     assert bronze.count() == parsed.count()
     assert set(bronze.columns) == set(schemas.names(PROFILES.bronze))
+
+
+def test_surrogate_keys_are_never_reused(spark):
+    lake = fresh_lake(spark)
+    t = datetime(2025, 5, 1, tzinfo=UTC)
+    # Made-up dimension whose largest key is on a closed row.
+    rows = [(1, "A", "a", "a@x", None, "p", "LOW", t, None, True, t),
+            (2, "B", "b", "b@x", None, "p", "LOW", t, t, False, t), (3, "C", "c", "c@x", None, "p", "LOW", t, t, False, t)]
+    lake.dimension.import_dimension(spark.createDataFrame(rows, schemas.CUSTOMER_DIMENSION), None)
+
+    def silver(day, *customers):
+        made_up = [(c, c.lower(), f"{c.lower()}@x", None, "p", "LOW", "2025-06-01T00:00:00", R(day), 2025, 7, day, R(day), "bronze")
+                   for c in customers]
+        return spark.createDataFrame(made_up, PROFILES.silver)
+
+    load_dimension(lake, silver(1, "A"), R(1))
+    load_dimension(lake, silver(2, "D", "E"), R(2))
+    assert sorted(r.customer_sk for r in lake.dimension.read().collect()) == [1, 2, 3, 4, 5]
+
+
+def test_session_zone_does_not_change_the_increment(spark, sf01):
+    bronze, counts = spark.read.parquet(table_path(sf01, "txn_bronze")), []
+    mark = micros(datetime(2025, 6, 10, 20, tzinfo=UTC))
+    for zone in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        counts.append(since(bronze, "ingestion_time", mark, date_parts=True).count())
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert counts[0] == counts[1] == since(bronze, "ingestion_time", mark).count()
+
+
+def test_only_single_json_objects_parse(spark):
+    # Made-up payloads, most of them deliberately broken.
+    good = {'{"transaction_id":"a","amount":1.5}': 1.5, '{\n "transaction_id": "a", "amount": NaN}': float("nan"),
+            '{"transaction_id":"a","amount":"NaN"}': None, '{"transaction_id":"a","amount":"Infinity"}': None}
+    bad = ['{"transaction_id":"a"} trailing', '{"transaction_id":"a"}{"transaction_id":"b"}', "{'transaction_id':'a'}",
+           '[{"transaction_id":"a"}]', "", "null", '{"transaction_id":"a"', None]
+    records = spark.createDataFrame([(v,) for v in [*good, *bad]], "value string")
+    got = {r.value: r for r in parse_messages(records, TRANSACTIONS.payload, keep=("value",)).collect()}
+    assert all(got[v].transaction_id == "a" and str(got[v].amount) == str(amount) for v, amount in good.items())
+    assert all(got[v].transaction_id is None for v in bad)

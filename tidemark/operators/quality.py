@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +49,8 @@ def since(df: DataFrame, ts_col: str, mark_micros: int | None, *, date_parts: bo
     mark = F.timestamp_micros(F.lit(mark_micros))
     cond = F.col(ts_col) > mark
     if date_parts:
-        cond = cond & (F.make_date("year", "month", "day") >= F.to_date(mark))
+        utc_date = (datetime(1970, 1, 1) + timedelta(microseconds=mark_micros)).date()  # in any session zone
+        cond = cond & (F.make_date("year", "month", "day") >= F.lit(utc_date))
     return df.where(cond)
 
 

@@ -8,7 +8,6 @@ non-zero.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -16,10 +15,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.feeds import DIMENSION_JOB, PROFILES, Feed
+from tidemark.feeds import CUSTOMER_KEY, DIMENSION_JOB, PROFILES, Feed
 from tidemark.operators.quality import is_valid, length_violations, refine_rows, since, stage_latest
 from tidemark.operators.scd2 import classify, merge_current, next_key_base
 from tidemark.plans.store import Lake
+from tidemark.session import configure
 from tidemark.sources.control import RunRecord
 from tidemark.sources.lake import append_layer, read_layer, replace_table
 
@@ -55,13 +55,14 @@ def earlier_keys(bronze: DataFrame, feed: Feed, mark: int | None) -> DataFrame |
 
 
 def drop_written(rows: DataFrame, written: DataFrame | None, feed: Feed) -> DataFrame:
-    """Null-safe anti join on the dedup key."""
+    """Anti join on the dedup key, null-safe where valid rows may have nulls."""
     if written is None:
         return rows
     w = written.select(*[F.col(k).alias(f"_w_{k}") for k in feed.dedupe_keys])
     cond = None
     for k in feed.dedupe_keys:
-        c = rows[k].eqNullSafe(w[f"_w_{k}"])
+        other = w[f"_w_{k}"]
+        c = rows[k] == other if k in feed.required else rows[k].eqNullSafe(other)
         cond = c if cond is None else cond & c
     return rows.join(w, cond, "left_anti")
 
@@ -96,6 +97,7 @@ def write_increment(lake: Lake, feed: Feed, bronze: str | DataFrame, silver_path
 def refine(lake: Lake, feed: Feed, bronze: str | DataFrame, silver_path: str, run_ts: datetime,
            *, exactly_once: bool = False) -> RunRecord:
     """One bronze-to-silver run: write the increment, then advance the mark and log."""
+    configure(lake.spark)
     record = RunRecord(feed.refine_job, start_time=datetime.now(UTC))
     try:
         result = write_increment(lake, feed, bronze, silver_path, run_ts, exactly_once=exactly_once)
@@ -128,7 +130,7 @@ def load_dimension(lake: Lake, silver: str | DataFrame, run_ts: datetime, *,
     Staging and the change set are written as per-run tables (replaced each run);
     the new dimension version is published together with the mark in one append.
     """
-    spark = lake.spark
+    configure(lake.spark)
     record = RunRecord(DIMENSION_JOB, start_time=datetime.now(UTC))
     record.records_duplicates = None
     try:
@@ -141,6 +143,8 @@ def load_dimension(lake: Lake, silver: str | DataFrame, run_ts: datetime, *,
         read, next_mark = int(read_obs.get["read"]), read_obs.get["next_mark"]
         if read:
             staged_count = staged.count()
+            if not staged.where(F.col(CUSTOMER_KEY).isNull()).isEmpty():
+                raise LoadRejected(f"staged rows without {CUSTOMER_KEY}")
             if enforce_limits:
                 bad = length_violations(staged).limit(5).collect()
                 if bad:
@@ -149,7 +153,7 @@ def load_dimension(lake: Lake, silver: str | DataFrame, run_ts: datetime, *,
                     raise LoadRejected(f"staged values exceed column limits: {detail}")
             current = lake.dimension.current()
             classified = replace_table(classify(staged, current), lake.layout.changes)
-            start = next_key_base(lake.dimension.latest_version())
+            start = next_key_base(lake.dimension.highest_key())
             parts = merge_current(current, classified, F.lit(run_ts).cast("timestamp"), start)
             version = lake.dimension.write_version(parts, record.run_id)
             lake.marks.commit(DIMENSION_JOB, next_mark, run_ts, published=version)
@@ -162,9 +166,5 @@ def load_dimension(lake: Lake, silver: str | DataFrame, run_ts: datetime, *,
     return record
 
 
-def new_run_id() -> str:
-    return str(uuid.uuid4())
-
-
-__all__ = ["LoadRejected", "WriteResult", "earlier_keys", "load_dimension", "new_run_id", "refine",
+__all__ = ["LoadRejected", "WriteResult", "earlier_keys", "load_dimension", "refine",
            "write_increment"]

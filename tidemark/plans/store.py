@@ -73,9 +73,8 @@ class DimensionStore:
     rewrites open versions only and closed history is never rewritten. A version
     becomes visible when the job's mark row naming it is appended.
 
-    The largest surrogate key always sits in the newest version: a load that closes
-    a row also opens one with a larger key, and an imported table writes all of its
-    rows into its version. So key allocation reads one version, not all history.
+    Each version also stores the largest surrogate key given out so far, whether its
+    row is open, closed or in an older version. Key allocation reads that one row.
     """
 
     def __init__(self, spark: SparkSession, root: str, marks: MarkLog, job: str = DIMENSION_JOB):
@@ -97,13 +96,15 @@ class DimensionStore:
         paths = [f"{v}/state=closed" for v in self.versions()]
         return read_or_empty(self.spark, paths, schemas.CUSTOMER_DIMENSION)
 
-    def latest_version(self) -> DataFrame:
-        """Every row the newest version wrote (its open and its just-closed rows)."""
+    def highest_key(self) -> DataFrame:
+        """One row with the largest ``customer_sk`` of all versions.
+
+        The dimension itself if its newest version was written without that row.
+        """
         versions = self.versions()
-        if not versions:
-            return self.spark.createDataFrame([], schemas.CUSTOMER_DIMENSION)
-        return read_or_empty(self.spark, [f"{versions[-1]}/state=current", f"{versions[-1]}/state=closed"],
-                             schemas.CUSTOMER_DIMENSION)
+        if versions and path_exists(self.spark, f"{versions[-1]}/highest_key"):
+            return self.spark.read.schema("customer_sk bigint").parquet(f"{versions[-1]}/highest_key")
+        return self.read().select("customer_sk")
 
     def read(self) -> DataFrame:
         return self.closed().unionByName(self.current()).select(*DIMENSION_COLUMNS)
@@ -112,6 +113,10 @@ class DimensionStore:
         """Write a merge result with a ``state`` column; not visible until committed."""
         path = self.new_version_path(run_id)
         parts.select(*DIMENSION_COLUMNS, "state").write.mode("errorifexists").partitionBy("state").parquet(path)
+        states = [f"{path}/state=current", f"{path}/state=closed"]
+        keys = self.highest_key().unionAll(
+            read_or_empty(self.spark, states, schemas.CUSTOMER_DIMENSION).select("customer_sk"))
+        keys.agg(F.max("customer_sk").alias("customer_sk")).write.parquet(f"{path}/highest_key")
         return path
 
     def import_dimension(self, dim: DataFrame, mark_row: dict | None) -> None:
@@ -122,9 +127,6 @@ class DimensionStore:
         self.marks.commit(self.job, mark_row.get("mark"), mark_row.get("updated_at"),
                           status=mark_row.get("status") or "SUCCESS", published=path)
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.root)
-
 
 class Lake:
     """A layout plus its control logs and dimension store."""

@@ -41,8 +41,12 @@ def read_or_empty(spark: SparkSession, paths: str | Sequence[str], schema: T.Str
 
 
 def append_layer(df: DataFrame, path: str, partition_by: Sequence[str] = DATE_PARTITIONS) -> None:
-    """Append, keeping the bronze date partitions."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    """Append, keeping the bronze date partitions.
+
+    Rows are rebalanced by partition first, so the number of files follows the data
+    and not the number of tasks; adaptive execution splits a large partition.
+    """
+    df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

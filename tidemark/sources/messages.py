@@ -17,10 +17,19 @@ def parse_payload(text, payload: T.StructType):
 
     Field names match case-sensitively; missing fields and JSON nulls give NULL; a
     number in a string field keeps its JSON text; a quoted number in a double field
-    gives NULL; NaN stays NaN. A value that is not a single JSON object gives all-NULL
-    fields; no record is dropped.
+    gives NULL; NaN stays NaN, but in quotes it is text. A value that is not a single
+    JSON object (more than one, text after it, single quotes) gives all-NULL fields;
+    no record is dropped.
     """
-    return F.from_json(text, payload)
+    # As the only element of an array, an object can't be followed by anything else.
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(payload), {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+    for f in payload.fields:
+        if isinstance(f.dataType, T.DoubleType | T.FloatType):
+            value = parsed[f.name]
+            quoted = text.rlike(f'"{f.name}"\\s*:\\s*"') & (F.isnan(value) | (F.abs(value) == float("inf")))
+            parsed = F.when(parsed.isNotNull(), parsed.withField(f.name, F.when(~F.coalesce(quoted, F.lit(False)), value)))
+    return parsed
 
 
 def parse_messages(records: DataFrame, payload: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.feeds import Feed
 from tidemark.schemas import DATE_PARTITIONS, MESSAGE_RECORD
+from tidemark.session import configure
 from tidemark.sources.messages import parse_messages
 
 
@@ -63,6 +64,7 @@ def after_offsets(records: DataFrame, start: Mapping[tuple[str, int], int]) -> D
 def ingest(records: DataFrame, feed: Feed, bronze_path: str, checkpoint: str, *,
            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest stream: append-only, partitioned by arrival date, checkpointed."""
+    configure(records.sparkSession)
     writer = (to_bronze(records, feed).writeStream.format("parquet")
               .option("path", bronze_path).option("checkpointLocation", checkpoint)
               .partitionBy(*DATE_PARTITIONS).outputMode("append"))
@@ -78,13 +80,16 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def stop_after(query: StreamingQuery, batches: int, timeout_s: float = 120.0) -> int:
-    """Stop a running stream once ``batches`` micro-batches have committed."""
+    """Stop a running stream once ``batches`` micro-batches with rows have committed; raise if it takes too long."""
     deadline = time.monotonic() + timeout_s
     done = 0
     while time.monotonic() < deadline and query.isActive:
-        done = len([p for p in query.recentProgress if p.get("numInputRows", 0) or p.get("batchId") is not None])
+        done = sum(p["numInputRows"] > 0 for p in query.recentProgress)
         if done >= batches:
             break
         time.sleep(0.2)
+    late = done < batches and query.isActive
     query.stop()
+    if late:
+        raise TimeoutError(f"{done} of {batches} micro-batches committed within {timeout_s:.0f} s")
     return done
