@@ -59,9 +59,8 @@ def drop_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
         counts = np.zeros(1 << cell_bits, np.uint8)
         all_cells = [shards.unpack_sorted(x.as_py(), np.uint32) for x in sketches["cells"]]
         for hit in all_cells:
-            own = np.bincount(hit - hit[0]) if len(hit) else np.empty(0, np.int64)
-            part = counts[hit[0]:hit[0] + len(own)] if len(hit) else counts[:0]
-            np.copyto(part, np.minimum(part + own, 2).astype(np.uint8))
+            own, n = np.unique(hit, return_counts=True)
+            counts[own] = np.minimum(counts[own] + n, 2)
         return shards.answer_table(sketches, SKETCHED, [counts[hit] > 1 for hit in all_cells])
 
     def held(key: tuple[pa.Scalar], table: pa.Table, answers: pa.Table) -> pa.Table:
