@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = r"[^\x20\x09-\x0D]+"
-ROWS_PER_SLICE = 5_000
+ROWS_PER_SLICE = 1_000
 
 
 def _cycled(values: tuple[float, ...], place: Column) -> Column:
