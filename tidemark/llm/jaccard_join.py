@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import shards
@@ -146,10 +146,11 @@ def prefix_lengths(levels: np.ndarray, first: np.ndarray, percent: int, usual: f
 def candidates(docs: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
     """Documents that share a prefix shingle with another one.
 
-    Returns ``doc_id, n, k, shared, cells, shingles``: the size of the set, the
-    document's k, the prefix shingles that occur in other prefixes too, the
-    number of shingles in each of SUMMARY_CELLS cells, and all hashes. Only
-    documents in ``chosen`` take part.
+    Returns ``doc_id, n, k, shared, rest, cells, shingles``: the size of the set,
+    the document's k, the prefix shingles that occur in other prefixes too, how
+    many shingles the set has from each of those on, the number of shingles in
+    each of SUMMARY_CELLS cells, and all hashes. Only documents in ``chosen``
+    take part.
     """
     rows, layout = shards.bucketed(docs.withColumn("doc_id", F.col("doc_id").cast("bigint")))
     levels = frequency_levels(docs, words)
@@ -191,6 +192,7 @@ def candidates(docs: DataFrame, chosen: DataFrame, words: int, percent: int) ->
         return pa.table({
             "doc_id": table["doc_id"].take(pa.array(some)), "n": np.diff(first)[some], "k": k[some],
             "shared": pa.array([shingles[inside[cut[i]:cut[i + 1]]].view(np.int64) for i in some], pa.list_(pa.int64())),
+            "rest": pa.array([first[i + 1] - inside[cut[i]:cut[i + 1]] for i in some], pa.list_(pa.int64())),
             "cells": pa.array([summary(x).tobytes() for x in sets], pa.binary()),
             "shingles": pa.array([shards.pack_sorted(x >> KEPT_SHIFT) for x in sets], pa.binary())})
 
@@ -201,7 +203,8 @@ def candidates(docs: DataFrame, chosen: DataFrame, words: int, percent: int) ->
                .groupBy("shard").applyInArrow(answer, shards.ANSWERS))
     right = answers.unionByName(members, allowMissingColumns=True)
     return by_bucket.cogroup(right.groupBy("bucket")).applyInArrow(
-        collect, "doc_id bigint, n bigint, k bigint, shared array<bigint>, cells binary, shingles binary")
+        collect, "doc_id bigint, n bigint, k bigint, shared array<bigint>, rest array<bigint>, cells binary, "
+                 "shingles binary")
 
 
 def _both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
@@ -247,24 +250,42 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _filtered(_both(left, sets.join(ids, "doc_id", "left_semi"), ["shingles"]), similar, ["shingles"])
 
 
-def distinct_lists(lists: DataFrame) -> DataFrame:
-    """One shingle for each set of documents: those of a shared passage mostly have the same ones."""
+def may_reach(rest: Column, n: Column, other_n: Column, percent: int) -> Column:
+    """Whether two sets of these sizes can be similar when the one has ``rest`` shingles from their first common one on."""
+    return rest * (100 + percent) >= percent * (n + other_n)
+
+
+def useful_lists(lists: DataFrame, percent: int) -> DataFrame:
+    """The lists without what can't show a new pair.
+
+    The documents of a shared passage mostly have the same shingles in common:
+    of lists with the same members only the first in the order stays, where the
+    members have the most shingles left. A document leaves a list when it has
+    too few left there to be similar to even the smallest set.
+    """
     members = lists.groupBy("shingle").agg(
-        F.count("*").alias("c"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("h"))
-    return lists.join(members.groupBy("c", "h").agg(F.min("shingle").alias("shingle")).where("c > 1").select("shingle"),
-                      "shingle")
+        F.count("*").alias("c"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("h"),
+        F.sum("rest").alias("left"), F.min("n").alias("least_n"))
+    first = members.where("c > 1").groupBy("c", "h").agg(
+        F.max_by("shingle", "left").alias("shingle"), F.min("least_n").alias("least_n"))
+    return (lists.join(first.select("shingle", "least_n"), "shingle")
+            .where(may_reach(F.col("rest"), F.col("n"), F.col("least_n"), percent)).drop("least_n"))
 
 
 def link_classes(sets: DataFrame, percent: int, most_rounds: int = 4) -> DataFrame:
     """``u, v`` for each candidate that is in a class with a smaller one, the smallest being ``v``.
 
     In each round every list of documents with a common prefix shingle names one
-    member, and those of other classes are compared with it. When the pairs of
-    documents from different classes are few, or a round links nothing new, all
-    of them are compared.
+    member, and those of other classes are compared with it. First it is the
+    member with the fewest shingles of its own, which is in the middle of a group
+    of near copies and so similar to most that link with any. When the pairs of
+    documents from different classes are few, or a round links hardly any more,
+    all of them are compared.
     """
-    lists = written(distinct_lists(sets.select("doc_id", "n", F.explode("shared").alias("shingle"))), "lists")
+    lists = sets.select("doc_id", "n", F.inline(F.arrays_zip("shared", "rest"))).withColumnRenamed("shared", "shingle")
+    lists = written(useful_lists(lists, percent), "lists")
     links, n_links, stuck = no_links(sets.sparkSession), 0, False
+    columns = ["doc_id", "n", "rest", "root"]
     for turn in range(most_rounds + 1):
         labelled = (lists.join(links.select(F.col("u").alias("doc_id"), F.col("v").alias("root")), "doc_id", "left")
                     .withColumn("root", F.coalesce("root", "doc_id")))
@@ -277,21 +298,26 @@ def link_classes(sets: DataFrame, percent: int, most_rounds: int = 4) -> DataFra
         last = stuck or turn == most_rounds or work[1] <= 8 * work[0]
         ours = labelled.join(mixed.select("shingle"), "shingle")
         if last:
-            others = ours.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "root")))
+            others = ours.select("shingle", *(F.col(c).alias(f"other_{c}") for c in columns))
         else:
-            # The smallest member at first, which most lists of a group have in common; then one by chance.
-            rank = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", "shingle", F.lit(turn))
-            named = F.min(F.struct(rank.alias("rank"), "doc_id", "n", "root"))
+            # Later the member is one by chance.
+            rank = -F.col("rest") / F.col("n") if turn == 0 else F.xxhash64("doc_id", "shingle", F.lit(turn))
+            named = F.min(F.struct(rank.alias("rank"), *columns))
             others = ours.groupBy("shingle").agg(named.alias("o")).select(
-                "shingle", *(F.col(f"o.{c}").alias(f"other_{c}") for c in ("doc_id", "n", "root")))
+                "shingle", *(F.col(f"o.{c}").alias(f"other_{c}") for c in columns))
         low, high = F.least("n", "other_n"), F.greatest("n", "other_n")
-        pairs = (ours.join(others, "shingle").where((F.col("root") != F.col("other_root")) & (100 * low >= percent * high))
+        possible = ((F.col("root") != F.col("other_root")) & (100 * low >= percent * high)
+                    & may_reach(F.least("rest", "other_rest"), low, high, percent))
+        if last:
+            possible &= F.col("other_doc_id") < F.col("doc_id")
+        pairs = (ours.join(others, "shingle").where(possible)
                  .select(F.greatest("doc_id", "other_doc_id").alias("u"), F.least("doc_id", "other_doc_id").alias("v"))
                  .distinct())
         links = components(links.unionAll(verified(pairs, sets, percent)))
         if last:
             return links
-        stuck, n_links = links.count() == n_links, links.count()
+        before, n_links = n_links, links.count()
+        stuck = n_links <= 1.1 * before
     return links
 
 
