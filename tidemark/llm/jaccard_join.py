@@ -278,9 +278,9 @@ def link_classes(sets: DataFrame, percent: int, most_rounds: int = 4) -> DataFra
     In each round every list of documents with a common prefix shingle names one
     member, and those of other classes are compared with it. First it is the
     member with the fewest shingles of its own, which is in the middle of a group
-    of near copies and so similar to most that link with any. When the pairs of
-    documents from different classes are few, or a round links hardly any more,
-    all of them are compared.
+    of near copies and so similar to most that link with any. Once the pairs of
+    different classes are few, or a round links hardly any more, all of those
+    pairs are compared.
     """
     lists = sets.select("doc_id", "n", F.inline(F.arrays_zip("shared", "rest"))).withColumnRenamed("shared", "shingle")
     lists = written(useful_lists(lists, percent), "lists")
@@ -295,7 +295,7 @@ def link_classes(sets: DataFrame, percent: int, most_rounds: int = 4) -> DataFra
         work = mixed.agg(F.sum("c"), F.sum((F.col("c") * F.col("c") - F.col("same")) / 2)).first()
         if not work[0]:
             return links
-        last = stuck or turn == most_rounds or work[1] <= 8 * work[0]
+        last = stuck or turn == most_rounds or turn > 0 and work[1] <= 8 * work[0]
         ours = labelled.join(mixed.select("shingle"), "shingle")
         if last:
             others = ours.select("shingle", *(F.col(c).alias(f"other_{c}") for c in columns))
