@@ -112,7 +112,8 @@ def test_surrogate_keys_are_never_reused(spark):
     # Made-up dimension whose largest key is on a closed row.
     rows = [(1, "A", "a", "a@x", None, "p", "LOW", t, None, True, t),
             (2, "B", "b", "b@x", None, "p", "LOW", t, t, False, t), (3, "C", "c", "c@x", None, "p", "LOW", t, t, False, t)]
-    lake.dimension.import_dimension(spark.createDataFrame(rows, schemas.CUSTOMER_DIMENSION), None)
+    lake.dimension.import_dimension(spark.createDataFrame(rows, schemas.CUSTOMER_DIMENSION))
+    assert lake.marks.table().count() == 0  # an import is no run of the job
 
     def silver(day, *customers):
         made_up = [(c, c.lower(), f"{c.lower()}@x", None, "p", "LOW", "2025-06-01T00:00:00", R(day), 2025, 7, day, R(day), "bronze")

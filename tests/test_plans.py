@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.feeds import TRANSACTIONS
 from tidemark.operators.quality import dedupe, since, stage_latest, validate
+from tidemark.plans.control import pending_increment_size
 from tidemark.schemas import TRANSACTION_BRONZE
 from tidemark.sources.lake import append_layer, read_layer, table_path
 
@@ -35,3 +36,8 @@ def test_staging_projects_only_needed_columns(spark, sf01):
     text = df._jdf.queryExecution().executedPlan().toString()
     read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "processed_timestamp" not in read_schema and "source_layer" not in read_schema
+
+
+def test_backlog_pushes_the_mark_to_the_scan(spark, sf01):
+    text = plan(pending_increment_size(spark, sf01))
+    assert "GreaterThan(ingestion_time," in text and "NestedLoop" not in text and "Cartesian" not in text

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.operators.quality import since
 
 # Mark given to a job that has none yet: read everything once.
 SEED_MARK = datetime(1900, 1, 1, tzinfo=UTC)
@@ -46,15 +47,13 @@ def advance_mark(marks: DataFrame, job: str, candidate: DataFrame, run_ts: Colum
     return others.unionByName(updated)
 
 
-def backlog(source: DataFrame, ts_col: str, job: str, marks: DataFrame) -> DataFrame:
+def backlog(source: DataFrame, ts_col: str, job: str, mark_micros: int | None) -> DataFrame:
     """One row: the job, its mark, and the count and range of source rows after it.
 
-    The mark is a one-row aggregate joined to the source; the count runs as a
-    partial aggregation on every scan task.
+    The mark is a value, so the scan skips row groups that lie before it.
     """
-    mark = marks.where(F.col("job_name") == job).agg(F.max("last_processed_timestamp").alias("_mark"))
-    after = source.select(ts_col).crossJoin(mark).where(F.col("_mark").isNull() | (F.col(ts_col) > F.col("_mark")))
-    counted = after.agg(F.count(F.lit(1)).cast("long").alias("pending_rows"),
-                        F.min(ts_col).alias("oldest_pending"), F.max(ts_col).alias("newest_pending"))
-    return mark.crossJoin(counted).select(F.lit(job).alias("job_name"), F.col("_mark").alias("mark"),
-                                          "pending_rows", "oldest_pending", "newest_pending")
+    return since(source.select(ts_col), ts_col, mark_micros).agg(
+        F.count(F.lit(1)).cast("long").alias("pending_rows"),
+        F.min(ts_col).alias("oldest_pending"), F.max(ts_col).alias("newest_pending")).select(
+        F.lit(job).alias("job_name"), F.timestamp_micros(F.lit(mark_micros).cast("long")).alias("mark"),
+        "pending_rows", "oldest_pending", "newest_pending")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.feeds import DIMENSION_JOB, Feed
+from tidemark.feeds import Feed
 from tidemark.plans.jobs import refine
 from tidemark.plans.store import Lake
 from tidemark.session import new_workspace
@@ -34,14 +34,7 @@ def scenario_lake(spark: SparkSession, lake_dir: str, label: str, *, marks: bool
     if marks:
         lake.marks.seed(open_table(spark, lake_dir, "job_marks"))
     if dimension:
-        row = None
-        if marks:
-            got = (open_table(spark, lake_dir, "job_marks").where(F.col("job_name") == DIMENSION_JOB)
-                   .select(F.unix_micros("last_processed_timestamp").alias("mark"), "last_run_status",
-                           "updated_at").first())
-            if got is not None:
-                row = {"mark": got["mark"], "status": got["last_run_status"], "updated_at": got["updated_at"]}
-        lake.dimension.import_dimension(open_table(spark, lake_dir, "customer_dim"), row)
+        lake.dimension.import_dimension(open_table(spark, lake_dir, "customer_dim"))
     return lake
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.feeds import BATCH_JOBS, PROFILES, STAGING_LIMITS, TRANSACTIONS
 from tidemark.operators.audit import conservation_breaks, history_summary, latest_runs
 from tidemark.operators.marks import advance_mark, backlog, read_mark, seed_marks
-from tidemark.plans.common import scenario_lake
+from tidemark.plans.common import scenario_lake, stored_mark
 from tidemark.plans.jobs import LoadRejected, load_dimension, refine
 from tidemark.plans.params import RUN_TIME, sql_ts
 from tidemark.plans.profiles import STAGED_PROFILES_SQL, refined_profiles_sql
@@ -55,10 +55,9 @@ def advance_job_mark(spark: SparkSession, lake_dir: str, job: str = TRANSACTIONS
 def pending_increment_size(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Backlog per batch job: source rows after its mark and their time range."""
     configure(spark)
-    marks = _marks(spark, lake_dir)
     parts = []
     for job, table, clock in MARK_SOURCES:
-        parts.append(backlog(open_table(spark, lake_dir, table), clock, job, marks))
+        parts.append(backlog(open_table(spark, lake_dir, table), clock, job, stored_mark(spark, lake_dir, job)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

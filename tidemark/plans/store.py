@@ -119,13 +119,10 @@ class DimensionStore:
         keys.agg(F.max("customer_sk").alias("customer_sk")).write.parquet(f"{path}/highest_key")
         return path
 
-    def import_dimension(self, dim: DataFrame, mark_row: dict | None) -> None:
-        """Publish an existing dimension table as the first version, keeping the job's mark row."""
+    def import_dimension(self, dim: DataFrame) -> None:
+        """Publish an existing dimension table as the first version; the job's mark stays as it is."""
         parts = dim.withColumn("state", F.when(F.coalesce("is_current", F.lit(False)), "current").otherwise("closed"))
-        path = self.write_version(parts, "import-" + uuid.uuid4().hex[:8])
-        mark_row = mark_row or {}
-        self.marks.commit(self.job, mark_row.get("mark"), mark_row.get("updated_at"),
-                          status=mark_row.get("status") or "SUCCESS", published=path)
+        self.marks.publish(self.job, self.write_version(parts, "import-" + uuid.uuid4().hex[:8]))
 
 
 class Lake:

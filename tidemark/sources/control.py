@@ -57,8 +57,9 @@ class MarkLog:
         return read_or_empty(self.spark, self.path, MARK_LOG)
 
     def table(self) -> DataFrame:
-        """The job_marks view: newest row per job."""
-        latest = first_per_key(self.log(), ["job_name"], [F.col("revision").desc()])
+        """The job_marks view: newest row per job, without those that only publish a version."""
+        rows = self.log().where(F.col("published").isNull() | F.col("updated_at").isNotNull())
+        latest = first_per_key(rows, ["job_name"], [F.col("revision").desc()])
         return latest.select(*schemas.names(schemas.JOB_MARKS))
 
     def mark_micros(self, job: str) -> int | None:
@@ -72,6 +73,11 @@ class MarkLog:
                 .groupBy("published").agg(F.min("revision").alias("r")).orderBy("r").collect())
         return [r["published"] for r in rows]
 
+    def publish(self, job: str, version: str) -> None:
+        """Make an output version visible without touching the job's mark."""
+        row = [(job, None, None, None, version, _revision())]
+        self.spark.createDataFrame(row, MARK_LOG).write.mode("append").parquet(self.path)
+
     def seed(self, marks: DataFrame) -> None:
         """Start the log from an existing job_marks table."""
         (marks.select(*schemas.names(schemas.JOB_MARKS))
