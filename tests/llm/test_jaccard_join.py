@@ -71,3 +71,15 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.u: r.v for r in components(spark.createDataFrame(links, "u long, v long")).collect()}
     assert found == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 130)} | {201: 200}
+
+
+def test_sets_at_the_limit_of_sizes_link(spark):
+    """The beginning of a made-up text links with all of it from exactly 90 % of the shingles on."""
+    rows = []
+    for total in (10, 50, 100, 1000):
+        words = [f"w{total}x{i}" for i in range(total + 2)]
+        for part in (total, total * 9 // 10, total * 9 // 10 - 1):
+            rows.append((len(rows), " ".join(words[:part + 2])))
+    got = {r.doc_id: (r.n_shingles, r.component_id)
+           for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()}
+    assert got == expected(rows, 3, 90)

@@ -13,6 +13,7 @@ pairs, yet no link between two classes is missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -255,6 +256,20 @@ def may_reach(rest: Column, n: Column, other_n: Column, percent: int) -> Column:
     return rest * (100 + percent) >= percent * (n + other_n)
 
 
+def by_size(lists: DataFrame, percent: int) -> DataFrame:
+    """The lists, each cut into lists of sets whose sizes allow them to be similar.
+
+    A band reaches from a size to the largest that may still be similar to it, so
+    similar sets lie in the same band or in neighbouring ones. Each list holds
+    two neighbouring bands. Most documents that have a shingle in common by
+    chance differ in size and so share no list.
+    """
+    width = math.log(100 / percent) + 1e-9  # a little more, as logarithms are rounded
+    band = F.floor(F.log("n") / width)
+    return (lists.withColumn("band", F.explode(F.array(band, band + 1)))
+            .withColumn("shingle", F.xxhash64("shingle", "band")).drop("band"))
+
+
 def useful_lists(lists: DataFrame, percent: int) -> DataFrame:
     """The lists without what can't show a new pair.
 
@@ -283,7 +298,7 @@ def link_classes(sets: DataFrame, percent: int, most_rounds: int = 4) -> DataFra
     pairs are compared.
     """
     lists = sets.select("doc_id", "n", F.inline(F.arrays_zip("shared", "rest"))).withColumnRenamed("shared", "shingle")
-    lists = written(useful_lists(lists, percent), "lists")
+    lists = written(useful_lists(by_size(lists, percent), percent), "lists")
     links, n_links, stuck = no_links(sets.sparkSession), 0, False
     columns = ["doc_id", "n", "rest", "root"]
     for turn in range(most_rounds + 1):
