@@ -1,7 +1,8 @@
 """From raw documents to token ids: the corpus operators one after the other.
 
 Each stage takes ``(spark, docs, folder)`` and works on all that the one before
-it kept. Stages return the columns of ``docs``; the last returns the token ids.
+it kept. Stages return the columns of ``docs``; mixing adds each row's ``position``
+in training, and the last returns the token ids in that order.
 """
 
 from __future__ import annotations
@@ -41,13 +42,16 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often and in the order in which training meets them."""
-    return mixing.training_order(docs, mixing.mix(docs))
+    """Documents as often and in the order in which training meets them, with their ``position`` from 0 to 1."""
+    return mixing.training_order(docs, mixing.mix(docs), position="position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Byte-level BPE token ids of each document."""
-    return byte_bpe.encode(docs, byte_bpe.sentencepiece_model(tokenizer_file("byte_bpe_50k.tiktoken").read_bytes()))
+    """Byte-level BPE token ids and ``position`` of each document, in the order of training."""
+    model = byte_bpe.sentencepiece_model(tokenizer_file("byte_bpe_50k.tiktoken").read_bytes())
+    # Sorted before encoding, since a range shuffle computes its input twice.
+    ordered = docs.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+    return byte_bpe.encode(ordered, model, carried=("position",))
 
 
 STAGES = [

@@ -117,23 +117,25 @@ def token_bytes(model: bytes) -> list[bytes]:
             for i in range(processor.get_piece_size() - 1)]
 
 
-def encode(docs: DataFrame, model: bytes) -> DataFrame:
-    """Token ids of every document, as ``doc_id, n_tokens, ids``.
+def encode(docs: DataFrame, model: bytes, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Token ids of every document, as ``doc_id, n_tokens, ids`` and the ``carried`` columns.
 
     ``ids`` is binary: little-endian unsigned 32-bit integers. A null or empty
     text has no tokens. Other columns are not carried along, so their names
-    can't clash. Rows are independent: repeated ones give repeated results.
+    can't clash. Rows are independent and keep their order: repeated ones give
+    repeated results.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for batch in batches for part in pieces(batch, most_bytes=1 << 20)):
             ids = encoder(model).encode(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "n_tokens", "ids"])
+                [batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+                 *(batch[c] for c in carried)],
+                ["doc_id", "n_tokens", "ids", *carried])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"doc_id {kind}, n_tokens bigint, ids binary")
+    kinds = {c: docs.schema[c].dataType.simpleString() for c in ("doc_id", *carried)}
+    return docs.select("doc_id", F.col("text").cast("string").alias("text"), *carried).mapInArrow(
+        run, ", ".join([f"doc_id {kinds['doc_id']}, n_tokens bigint, ids binary", *(f"`{c}` {kinds[c]}" for c in carried)]))
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:

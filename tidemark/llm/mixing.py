@@ -109,15 +109,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), drifts: tuple[f
         F.when(words(again) > 0, _moment(again, F.col("target"), F.col("drift"))).alias("second_position"))
 
 
-def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def training_order(docs: DataFrame, mixed: DataFrame, position: str | None = None) -> DataFrame:
     """The documents that a mix takes, each as often as it does, range-sorted by position.
 
     The last document of a source stays whole. Columns are those of ``docs``,
-    whose ids must be unique.
+    whose ids must be unique. ``position`` names one more for the moment of each
+    row, which tables need: their files are not read in the order of writing.
     """
     moments = mixed.where(F.col("position").isNotNull()).select(
         F.col("doc_id").alias("_taken_id"),
         F.explode(F.array_compact(F.array("position", "second_position"))).alias("_moment"))
     return (docs.join(moments, docs["doc_id"] == F.col("_taken_id"))
             .repartitionByRange("_moment", "_taken_id").sortWithinPartitions("_moment", "_taken_id")
-            .select(*[docs[c] for c in docs.columns]))
+            .select(*[docs[c] for c in docs.columns], *([F.col("_moment").alias(position)] if position else [])))
