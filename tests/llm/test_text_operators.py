@@ -233,13 +233,30 @@ def test_sketches_estimate_similarity(spark):
     words = [f"w{rng.randrange(10 ** 6)}" for _ in range(4000)]
     a, b = " ".join(words), " ".join(words[:2000])
     row = spark.createDataFrame([(a, b)], "a string, b string").select(
-        *(fingerprints.sketch(F.col(c)).alias(c) for c in "ab")).select(
+        *(fingerprints.sketch(F.col(c), fraction=1 / 8).alias(c) for c in "ab")).select(
         fingerprints.containment(F.col("b"), F.col("a")).alias("inside"), fingerprints.likeness(F.col("a"), F.col("b")).alias("like"),
         (F.size(fingerprints.merge(F.col("a"), F.col("b"))) == F.size("a")).alias("merged"), F.size("a").alias("n")).first()
     assert (row.inside, row.merged) == (1.0, True)
     assert abs(row.like - 0.5) < 0.1 and abs(row.n - 500) < 100
 
 
+def test_short_texts_are_like_their_edited_copies(spark):
+    """Made-up texts of 10 to 50 words against copies whose last quarter is another text's."""
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(rng.randint(10, 50))) for _ in range(300)]
+    edited = [a[:len(a) - len(a) // 4] + b[:len(a) // 4] for a, b in zip(texts, texts[1:] + texts[:1], strict=True)]
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    rows = spark.createDataFrame(list(zip(range(300), texts, edited, strict=True)), "i int, a string, b string").select(
+        "i", fingerprints.likeness(fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b"))).alias("like")).collect()
+    for r in rows:
+        a, b = shingles(texts[r.i]), shingles(edited[r.i])
+        assert r.like > 0 and math.isclose(r.like, len(a & b) / len(a | b))
+
+
 def test_digests_are_of_the_whole_text(spark):
     text = "é" * 10
     row = spark.createDataFrame([(text,)], "t string").select(F.sha2("t", 256).alias("h")).first()

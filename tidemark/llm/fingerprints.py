@@ -1,7 +1,9 @@
-"""Document fingerprints: every shingle hash below a fixed fraction of the hash range.
+"""Document fingerprints: every shingle hash in a fixed fraction of the hash range.
 
-Such sketches grow with the document, so they merge by union and estimate how
-much of a short text a long one contains. Only DataFrame functions are used.
+Such sketches grow with the document, so they merge by union and tell how much
+of a short text a long one contains. By default the fraction is 1: a text of a
+few words has too few shingles to spare any. Less makes sketches smaller and
+their answers estimates. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -10,17 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1.0
 CHARS_PER_RANGE = 6_000_000
 
 
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, fraction: float = FRACTION) -> Column:
-    """The shingle hashes of a text that lie below the threshold, distinct and in order.
+    """The shingle hashes of a text in the lowest ``fraction`` of their range, distinct and in order.
 
     A text with fewer words than a shingle counts as one shingle; the least hash
     always stays, so only texts without words have an empty sketch.
     """
-    threshold = int(-(1 << 63) + fraction * (1 << 64))
+    highest = int(-(1 << 63) + fraction * (1 << 64)) - 1
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
 
@@ -31,9 +33,9 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, fraction: float = F
         return F.when(F.size(h) == 0, F.array().cast("array<bigint>")).when(F.size(h) < shingle_words, whole).otherwise(rolled)
 
     def below(all_of_them: Column) -> Column:
-        kept = F.filter(all_of_them, lambda x: x < threshold)
+        kept = F.filter(all_of_them, lambda x: x <= highest)
         return F.when((F.size(kept) == 0) & (F.size(all_of_them) > 0), F.array(F.array_min(all_of_them))).otherwise(
-            F.array_sort(F.array_distinct(kept)))
+            F.sort_array(F.array_distinct(kept)))
 
     # A one-element transform names an intermediate value, so that it is computed once.
     return F.get(F.transform(F.array(hashes), lambda h: F.get(F.transform(F.array(shingles(h)), below), F.lit(0))), F.lit(0))
