@@ -1,8 +1,9 @@
 """From raw documents to token ids: the corpus operators one after the other.
 
 Each stage takes ``(spark, docs, folder)`` and works on all that the one before
-it kept. Stages return the columns of ``docs``; mixing adds each row's ``position``
-in training, and the last returns the token ids in that order.
+it kept. Stages return the columns of ``docs``, from the second on with a key for
+each row; mixing adds each row's ``position`` in training, and the last returns the
+token ids in that order. Rows without an id and repeated ids are documents like others.
 """
 
 from __future__ import annotations
@@ -15,42 +16,65 @@ from tidemark.llm.components import written
 from tidemark.llm.queries import tokenizer_file
 
 
+# Tells rows apart, as ids may be null or repeated.
+KEY = "row_key"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a key of its own for each row, in the order of ``doc_id``, null last."""
+    if KEY in docs.columns:
+        return docs
+    order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
+    # Written, because the keys would differ if they were computed again.
+    return written(docs.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn(KEY, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The documents with their keys as ids."""
+    return docs.select(F.col(KEY).alias("doc_id"), "text")
+
+
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """The rows of ``docs`` with the texts of ``changed``; ``n_chars`` follows the text."""
-    new = changed.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
+    new = changed.select(F.col("doc_id").alias("_key"), F.col("text").alias("_text"))
     values = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("bigint")}
-    return docs.drop("text").join(new, F.col("doc_id") == F.col("_id")).select(
+    return docs.drop("text").join(new, F.col(KEY) == F.col("_key")).select(
         *(values.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    verdicts = quality_rules.quality_rules(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return quality_rules.quality_rules(docs, labels, carried=tuple(docs.columns)).where("kept").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that an earlier one has; those with nothing left go."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    docs = numbered(docs)
+    kept = line_dedup.drop_repeated_lines(_by_key(docs))
     return _with_text(docs, kept.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each class of near duplicates: 80 % similarity in 5-word shingles."""
-    classes = jaccard_join.near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    docs = numbered(docs)
+    classes = jaccard_join.near_duplicate_classes(_by_key(docs))
+    first = classes.where("doc_id = component_id").select(F.col("doc_id").alias(KEY))
+    return docs.join(first, KEY, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often and in the order in which training meets them, with their ``position`` from 0 to 1."""
-    return mixing.training_order(docs, mixing.mix(docs), position="position")
+    docs = numbered(docs)
+    return mixing.training_order(docs, mixing.mix(docs, key=KEY), position="position", key=KEY)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Byte-level BPE token ids and ``position`` of each document, in the order of training."""
     model = byte_bpe.sentencepiece_model(tokenizer_file("byte_bpe_50k.tiktoken").read_bytes())
     # Sorted before encoding, since a range shuffle computes its input twice.
-    ordered = docs.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+    ordered = docs.repartitionByRange("position", KEY).sortWithinPartitions("position", KEY)
     return byte_bpe.encode(ordered, model, carried=("position",))
 
 

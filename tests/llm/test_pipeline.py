@@ -32,3 +32,28 @@ def test_token_ids_come_in_training_order(spark):
     got = [(r.position, r.doc_id) for r in corpus_pipeline.encode(spark, shuffled, "").collect()]
     want = sorted((p, r.doc_id) for r in mixing.mix(docs).collect() for p in (r.position, r.second_position) if p is not None)
     assert got == want
+
+
+def test_rows_without_an_id_and_repeated_rows(spark, tmp_path):
+    rng = random.Random(8)
+    texts = [made_up_text(rng, 80) for _ in range(40)]
+    rows = [row(i, text) for i, text in enumerate(texts[:30])]
+    nameless = [row(None, text) for text in texts[30:38]]
+    same_id = [row(99, text) for text in texts[38:]]
+    docs = spark.createDataFrame([*rows, *nameless, *same_id, rows[3], rows[3], nameless[0]], COLUMNS).repartition(4)
+    spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+
+    def found(table):
+        return sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in table.collect())
+
+    once = sorted((i is None, i or 0, text) for i, text, *_ in [*rows, *nameless, *same_id])
+    good = written(corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)), "good")
+    assert good.columns == docs.columns and found(good) == found(docs)
+    lines = written(corpus_pipeline.drop_repeated_lines(spark, good, ""), "lines")
+    assert found(lines) == once
+    assert found(corpus_pipeline.keep_one_of_each_class(spark, lines, "")) == once
+    assert found(corpus_pipeline.keep_one_of_each_class(spark, docs, "")) == once
+    # One source is taken one and a half times: every row once or twice.
+    mixed = found(corpus_pipeline.mix_sources(spark, docs, ""))
+    assert set(mixed) == set(once)
+    assert all(found(docs).count(r) <= mixed.count(r) <= 2 * found(docs).count(r) for r in once)

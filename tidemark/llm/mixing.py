@@ -60,7 +60,7 @@ def _moment(taken: Column, target: Column, drift: Column) -> Column:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), drifts: tuple[float, ...] = (0.5, 0.0, -0.5),
-        share: float = 1.5, most_repeats: float = 2) -> DataFrame:
+        share: float = 1.5, most_repeats: float = 2, key: str = "doc_id") -> DataFrame:
     """What the mix takes of each document, and when.
 
     Returns ``doc_id, source, size, source_size, target, taken, position,
@@ -74,11 +74,13 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), drifts: tuple[f
     A null text has size 0 and is never taken; null sources count as one source;
     rows that are equal are taken like different documents. An empty table gives
     an empty result. Drifts lie from -1 to 1, ``most_repeats`` is at most 2.
+    ``key`` names a column that tells rows apart where ids don't; it is returned too.
     """
     if not 0 < most_repeats <= 2:
         raise ValueError("most_repeats must be over 0 and at most 2")
+    ids = list(dict.fromkeys(("doc_id", key)))
     rows = docs.select(
-        "doc_id", F.col("source").cast("string").alias("source"),
+        *ids, F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORDS)), F.lit(0)).cast("bigint").alias("size"))
     # Cumulative sizes without a window over a whole source: slices of the order first, then rows in a slice.
     slices = max(1, docs.count() // ROWS_PER_SLICE)
@@ -91,11 +93,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), drifts: tuple[f
                              weights, drifts, share, most_repeats)
     plan = (by_slice.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
             .select("s.source", "slice", "slice_start", "source_size", "target", "drift"))
-    in_slice = (Window.partitionBy("source", "slice").orderBy("at", "doc_id", "size")
+    in_slice = (Window.partitionBy("source", "slice").orderBy("at", "doc_id", "size", *ids[1:])
                 .rowsBetween(Window.unboundedPreceding, -1))
     placed = (rows.withColumn("start", F.coalesce(F.sum("size").over(in_slice), F.lit(0))).alias("r")
               .join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r.slice") == F.col("p.slice")))
-              .select("doc_id", "r.source", "size", "source_size", "target", "drift",
+              .select(*ids, "r.source", "size", "source_size", "target", "drift",
                       (F.col("start") + F.col("slice_start")).alias("start")))
 
     def words(start: Column) -> Column:
@@ -104,21 +106,21 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), drifts: tuple[f
 
     again = F.col("start") + F.col("source_size")
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target", (words(F.col("start")) + words(again)).alias("taken"),
+        *ids, "source", "size", "source_size", "target", (words(F.col("start")) + words(again)).alias("taken"),
         F.when(words(F.col("start")) > 0, _moment(F.col("start"), F.col("target"), F.col("drift"))).alias("position"),
         F.when(words(again) > 0, _moment(again, F.col("target"), F.col("drift"))).alias("second_position"))
 
 
-def training_order(docs: DataFrame, mixed: DataFrame, position: str | None = None) -> DataFrame:
+def training_order(docs: DataFrame, mixed: DataFrame, position: str | None = None, key: str = "doc_id") -> DataFrame:
     """The documents that a mix takes, each as often as it does, range-sorted by position.
 
     The last document of a source stays whole. Columns are those of ``docs``,
-    whose ids must be unique. ``position`` names one more for the moment of each
+    whose ``key`` must be unique and not null. ``position`` names one more for the moment of each
     row, which tables need: their files are not read in the order of writing.
     """
     moments = mixed.where(F.col("position").isNotNull()).select(
-        F.col("doc_id").alias("_taken_id"),
+        F.col(key).alias("_taken_id"),
         F.explode(F.array_compact(F.array("position", "second_position"))).alias("_moment"))
-    return (docs.join(moments, docs["doc_id"] == F.col("_taken_id"))
+    return (docs.join(moments, docs[key] == F.col("_taken_id"))
             .repartitionByRange("_moment", "_taken_id").sortWithinPartitions("_moment", "_taken_id")
             .select(*[docs[c] for c in docs.columns], *([F.col("_moment").alias(position)] if position else [])))

@@ -107,17 +107,17 @@ def measure(raw: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, least_words: int = 50,
-                  most_repeated: int = 50, least: float = 0.5) -> DataFrame:
-    """Counts and verdict of every document.
+                  most_repeated: int = 50, least: float = 0.5, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Counts and verdict of every document, with its ``carried`` columns.
 
     ``base_failed``: under ``least_words`` words, or over ``most_repeated``
     percent of them in repeated windows; so a null or empty text fails.
     ``kept``: not ``base_failed``, and the trained probability of good quality
     is ``least`` or more. The model sees at most ``most_rows`` labelled texts.
-    Only ``doc_id`` and ``text`` of ``docs`` are read; repeated rows give
-    repeated results.
+    No other columns of ``docs`` are read; repeated rows give repeated results.
     """
     sample = training_sample(docs, labels, "quality", most_rows)
+    carried = tuple(c for c in carried if c != "doc_id")
     model = fit(sample["text"], sample["label"].to_numpy())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,9 +129,12 @@ def quality_rules(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, lea
             score = model.score(raw, offsets)
             columns = {"doc_id": batch["doc_id"]} | counts | {
                 "base_failed": failed, "kept": ~failed & (score >= least), "score": score}
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns.values()], list(columns))
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"doc_id {kind}, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-             "n_repeat_words bigint, base_failed boolean, kept boolean, score double")
+            yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in columns.values()), *(batch[c] for c in carried)],
+                                             [*columns, *carried])
+
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), *(c for c in carried if c != "text"))
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
+    return rows.mapInArrow(
+        run, f"doc_id {kinds['doc_id']}, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+             "n_repeat_words bigint, base_failed boolean, kept boolean, score double"
+             + "".join(f", `{c}` {kinds[c]}" for c in carried))
