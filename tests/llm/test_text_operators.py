@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm import byte_bpe, fingerprints, mixing, token_counts
+from tidemark.llm import byte_bpe, fingerprints, mixing, queries, token_counts
 from tidemark.llm.line_dedup import PerfectHash, drop_repeated_lines
 from tidemark.llm.quality_rules import measure
 from tidemark.llm.queries import tokenizer_file
@@ -183,6 +183,12 @@ def test_mix(docs, rows, empty):
     assert order.count() == sum((r["position"] is not None) + (r["second_position"] is not None) for r in got)
 
 
+def test_mixed_rows_are_in_order(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = [(r.position is None, r.position or 0, r.doc_id) for r in queries.mix_sources(spark, str(tmp_path)).collect()]
+    assert len(got) == docs.count() and got == sorted(got)
+
+
 def odd_texts(rows):
     rng = random.Random(1)
     letters = [" ", " ", "\n", "\t", "a", "'", "s", "1", "é", " ", "\x1f", "!", "\r", "ß", "😀", "́", "Σ", "İ", " "]

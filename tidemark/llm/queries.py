@@ -51,9 +51,14 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a 150 % mix takes of each document, sources weighted 3, 1, 2 in turn."""
+    """Words that a 150 % mix takes of each document, sources weighted 3, 1, 2 in turn.
+
+    Rows are range-sorted by position, documents that aren't taken last.
+    """
+    order = F.col("position").asc_nulls_last(), F.col("doc_id").asc_nulls_last()
     return mixing.mix(_documents(spark, folder)).select(
-        "doc_id", "size", "source_size", "target", "taken", "position", "second_position")
+        "doc_id", "size", "source_size", "target", "taken", "position", "second_position",
+    ).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
