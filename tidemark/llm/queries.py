@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     byte_bpe,
+    collocations,
     fingerprints,
+    importance_resampling,
     jaccard_join,
     line_dedup,
     mixing,
@@ -23,6 +25,7 @@ from tidemark.llm import (
     substring_dedup,
     token_counts,
     toxicity,
+    vector_search,
 )
 
 
@@ -110,3 +113,19 @@ def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of each document, and whether it exceeds 2048."""
     return token_counts.token_counts(_documents(spark, folder), tokenizer_file("word_bpe_49k.json").read_text())
+
+
+def resample_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each document for the benchmark texts, and the quarter that is drawn."""
+    return importance_resampling.resample(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most similar vectors of every twentieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vector_search.most_similar(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, folder))

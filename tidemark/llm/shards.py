@@ -33,8 +33,8 @@ class Layout:
         """Shard, start and end of each shard's part of sorted hashes."""
         shards = (hashes >> np.uint64(64 - self.shard_bits)).astype(np.int64) if self.shard_bits else \
             np.zeros(len(hashes), np.int64)
-        at = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
-        return [(int(shards[a]), a, b) for a, b in zip(at, [*at[1:], len(hashes)], strict=True)]
+        at = [*np.flatnonzero(np.diff(shards, prepend=-1)).tolist(), len(hashes)]
+        return [(int(shards[a]), a, b) for a, b in zip(at, at[1:])]
 
 
 def bucketed(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> tuple[DataFrame, Layout]:
