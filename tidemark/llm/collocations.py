@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import shards
 from tidemark.llm.components import written
-from tidemark.llm.text_arrays import hash_spans, hash_windows, lower, mix, split_words, utf8
+from tidemark.llm.text_arrays import gather, hash_spans, hash_windows, lower, mix, split_words, strings, utf8
 
 # No phrase goes over these; space and tab only part its words.
 PIECE_ENDS = np.zeros(256, dtype=bool)
 PIECE_ENDS[[*(ord(c) for c in ".,;:!?"), *range(0x0A, 0x0E)]] = True
+# A bucket asks by the upper 48 bits of its hashes. Two that agree there by chance only make more rows to count.
+ASKED_BITS = np.uint64((1 << 64) - (1 << 16))
 
 
 def _sequences(table: pa.Table, longest: int):
@@ -58,7 +60,7 @@ def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
     def ask(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        keys, count = np.unique(np.concatenate([h for _, h in _sequences(table, longest)[4]]), return_counts=True)
+        keys, count = np.unique(np.concatenate([h for _, h in _sequences(table, longest)[4]]) & ASKED_BITS, return_counts=True)
         # Up to the limit is enough to tell whether all buckets together reach it.
         count = np.minimum(count, least).astype(np.min_scalar_type(least))
         parts = layout.cut(keys)
@@ -76,22 +78,24 @@ def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
 
     def collect(key: tuple[pa.Scalar], table: pa.Table, answers: pa.Table) -> pa.Table:
         raw, starts, ends, text, sequences = _sequences(table, longest)
-        keys = np.unique(np.concatenate([h for _, h in sequences]))
+        keys = np.unique(np.concatenate([h for _, h in sequences]) & ASKED_BITS)
         keys = keys[shards.read_answers(answers, 0, layout.cut(keys), len(keys))]
         lang = table["lang"].combine_chunks()
         totals = pa.table({"lang": lang.take(pa.array(text)), "n": np.ones(len(text), np.int64)}).group_by("lang").aggregate([("n", "sum")])
         out = [pa.table({"lang": totals["lang"], "words": pa.array([0] * len(totals), pa.int32()),
                          "phrase": pa.array([""] * len(totals), pa.string()), "n": totals["n_sum"]})]
+        # All words with one space after each, so that a sequence is one span.
+        spaced, place = gather(np.append(raw, np.uint8(0x20)), starts, ends + 1)
+        spaced[place[1:] - 1] = 0x20
         for size_, (at, hashes) in enumerate(sequences, 1):
             if not len(keys):
                 break
-            at, hashes = (x[keys[np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)] == hashes] for x in (at, hashes))
+            frequent = np.isin(hashes & ASKED_BITS, keys)
+            at, hashes = at[frequent], hashes[frequent]
             _, first, n = np.unique(hashes, return_index=True, return_counts=True)
             at = at[first]
-            spans = zip(starts[at].tolist(), ends[at + size_ - 1].tolist(), strict=True)
-            phrases = [b" ".join(raw[a:b].tobytes().split()).decode() for a, b in spans]
             out.append(pa.table({"lang": lang.take(pa.array(text[at])), "words": pa.array([size_] * len(at), pa.int32()),
-                                 "phrase": pa.array(phrases, pa.string()), "n": n}))
+                                 "phrase": strings(spaced, place[at], place[at + size_] - 1), "n": n}))
         return pa.concat_tables(out)
 
     by_bucket = dealt.groupBy("bucket")

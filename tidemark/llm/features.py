@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from tidemark.llm.text_arrays import WHITE_SPACE, hash_spans, hash_windows, mix, pieces, split_words, utf8
+from tidemark.llm.text_arrays import WHITE_SPACE, count_in_spans, hash_spans, hash_windows, mix, split_words, utf8
 
 _UPPER = np.zeros(256, dtype=bool)
 _UPPER[ord("A"):ord("Z") + 1] = True
@@ -13,12 +15,6 @@ _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
 
 
-def _counts(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(flags) + 1, np.int32)
-    np.cumsum(flags, out=total[1:])
-    return total[ends] - total[starts]
-
-
 def ngrams(raw: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids below ``2 ** bits`` of each text's n-grams, with repeats, and where each text's ids start.
 
@@ -30,7 +26,7 @@ def ngrams(raw: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.ndarray,
     starts, ends, first = split_words(raw, offsets)
     words = hash_spans(raw, starts, ends)
     text_of_word = np.repeat(np.arange(n_texts), np.diff(first))
-    shape = np.minimum(_counts(_UPPER[raw], starts, ends), 2) + 3 * np.minimum(_counts(_SYMBOL[raw], starts, ends), 3)
+    shape = np.minimum(count_in_spans(_UPPER[raw], starts, ends), 2) + 3 * np.minimum(count_in_spans(_SYMBOL[raw], starts, ends), 3)
     repeat = np.zeros(len(words), np.int64)
     repeat[1:] = words[1:] == words[:-1]
     at, shapes = hash_windows((shape + 12 * repeat).astype(np.uint64) + np.uint64(7), first, 3)
@@ -50,32 +46,68 @@ def ngrams(raw: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.ndarray,
     return found, np.searchsorted(text[order], np.arange(n_texts + 1))
 
 
-def counted(texts: pa.Array | pa.ChunkedArray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-gram ids of each text, how often each occurs, and where each text's start.
+def blocks(raw: np.ndarray, offsets: np.ndarray, most_bytes: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts in blocks of about ``most_bytes``: bytes, offsets, and which text each part belongs to.
 
-    Works through the texts a little at a time, so that a training sample fits the driver.
+    N-grams take about a hundred times the memory of their text, so a longer text is
+    cut too, at white space if any is near. N-grams across a cut don't count.
     """
-    ids, counts, sizes = [], [], [0]
-    for part in pieces(pa.table({"text": texts}), most_bytes=1 << 19):
-        found, first = ngrams(*utf8(part["text"]), bits)
-        for a, b in zip(first[:-1], first[1:], strict=True):
+    cuts, texts = [], []
+    for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+        while True:
+            cuts.append(a)
+            texts.append(i)
+            if b - a <= most_bytes:
+                break
+            a += most_bytes
+            a += int(WHITE_SPACE[raw[a:min(a + 256, b)]].argmax())
+    cuts.append(int(offsets[-1]))
+    start = 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(cuts, cuts[start] + most_bytes, side="right")) - 1)
+        yield raw[cuts[start]:cuts[stop]], np.array(cuts[start:stop + 1]) - cuts[start], np.array(texts[start:stop])
+        start = stop
+
+
+def counted(texts: pa.Array | pa.ChunkedArray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-gram ids of each text, how often each occurs, and where each text's start."""
+    ids, counts = [], []
+    for raw, offsets, text in blocks(*utf8(texts)):
+        found, first = ngrams(raw, offsets, bits)
+        for i, a, b in zip(text.tolist(), first[:-1], first[1:], strict=True):
             own, n = np.unique(found[a:b].astype(np.int32), return_counts=True)
+            if i < len(ids):  # one more part of a long text
+                own, at = np.unique(np.concatenate([ids.pop(), own]), return_inverse=True)
+                n = np.bincount(at, np.concatenate([counts.pop(), n]))
             ids.append(own)
             counts.append(n.astype(np.float32))
-            sizes.append(len(own))
-    return np.concatenate([np.empty(0, np.int32), *ids]), np.concatenate([np.empty(0, np.float32), *counts]), np.cumsum(sizes)
-
-
-def distinct(ids: np.ndarray, first: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each text without repeats."""
-    seen, keep = np.empty(1 << bits, np.int64), np.zeros(len(ids), dtype=bool)
-    for a, b in zip(first[:-1], first[1:], strict=True):
-        own, at = ids[a:b], np.arange(a, b)
-        seen[own] = at  # the last place of an id stays
-        keep[a:b] = seen[own] == at
-    kept = np.zeros(len(ids) + 1, np.int64)
-    np.cumsum(keep, out=kept[1:])
-    return ids[keep], kept[first]
+    sizes = np.cumsum([0, *map(len, ids)])
+    return np.concatenate([np.empty(0, np.int32), *ids]), np.concatenate([np.empty(0, np.float32), *counts]), sizes
+
+
+def distinct(raw: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of each text's n-grams without repeats, and where each text's start."""
+    seen, ids = np.empty(1 << bits, np.int64), []
+    for part, borders, text in blocks(raw, offsets):
+        found, first = ngrams(part, borders, bits)
+        for i, a, b in zip(text.tolist(), first[:-1], first[1:], strict=True):
+            own, at = found[a:b], np.arange(a, b)
+            seen[own] = at  # the last place of an id stays
+            own = own[seen[own] == at].astype(np.int32)
+            if i < len(ids):  # one more part of a long text
+                own = np.union1d(ids.pop(), own)
+            ids.append(own)
+    return np.concatenate([np.empty(0, np.int32), *ids]), np.cumsum([0, *map(len, ids)])
+
+
+def mean_weights(weights: np.ndarray, raw: np.ndarray, offsets: np.ndarray, bits: int) -> np.ndarray:
+    """Mean weight of each text's n-grams, repeats included; 0 without any."""
+    total, count = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
+    for part, borders, text in blocks(raw, offsets):
+        ids, first = ngrams(part, borders, bits)
+        np.add.at(total, text, sums(weights[ids], first))
+        np.add.at(count, text, np.diff(first))
+    return total / np.maximum(count, 1)
 
 
 def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:

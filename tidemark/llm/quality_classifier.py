@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.features import calibrate, counted, distinct, ngrams, sigmoid, sums
+from tidemark.llm.features import calibrate, counted, distinct, sigmoid, sums
 from tidemark.llm.labelled import held_out, training_sample
 from tidemark.llm.text_arrays import pieces, utf8
 
@@ -31,7 +31,7 @@ class Model:
 
     def score(self, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Probability of label 1 for each text."""
-        ids, first = distinct(*ngrams(*utf8(texts), BITS), BITS)
+        ids, first = distinct(*utf8(texts), BITS)
         size = np.sqrt(np.maximum(np.diff(first), 1))
         return sigmoid(self.slope * sums(self.weights[ids], first) / size + self.intercept)
 
@@ -85,14 +85,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, le
 
     The model sees at most ``most_rows`` labelled texts, none of the held-out
     fold. ``score`` is the probability of label 1, also for null and empty
-    texts; ``predicted`` is 1 from ``least`` on. Only ``doc_id`` and ``text`` of
+    texts; ``predicted`` is 1 from ``least`` on. Very long texts are scored in parts. Only ``doc_id`` and ``text`` of
     ``docs`` are read; repeated rows give repeated results.
     """
     sample = training_sample(docs, labels, "quality", most_rows)
     model = fit(sample["text"], sample["label"].to_numpy())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in pieces(whole, most_bytes=2 << 20)):
+        for batch in (part for whole in batches for part in pieces(whole, most_bytes=1 << 19)):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.score(batch["text"]))],
                                              ["doc_id", "score"])
 

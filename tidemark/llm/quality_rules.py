@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.features import calibrate, counted, ngrams, sigmoid, sums
+from tidemark.llm.features import calibrate, counted, mean_weights, sigmoid, sums
 from tidemark.llm.labelled import training_sample
-from tidemark.llm.text_arrays import code_points, hash_spans, hash_windows, pieces, split_lines, split_words, utf8
+from tidemark.llm.text_arrays import code_points, count_in_spans, hash_spans, hash_windows, pieces, split_lines, split_words, utf8
 
 BITS = 18
 SYMBOLS = np.zeros(256, dtype=bool)
@@ -34,9 +34,7 @@ class Model:
 
     def score(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probability that a text is of good quality."""
-        ids, first = ngrams(raw, offsets, BITS)
-        margins = sums(self.weights[ids], first) / np.maximum(np.diff(first), 1)
-        return sigmoid(self.slope * margins + self.intercept)
+        return sigmoid(self.slope * mean_weights(self.weights, raw, offsets, BITS) + self.intercept)
 
 
 def fit(texts: pa.ChunkedArray, labels: np.ndarray, rounds: int = 15, rate: float = 0.5, seed: int = 3) -> Model:
@@ -96,11 +94,10 @@ def measure(raw: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     has_word = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_text = np.repeat(np.arange(n_texts), np.diff(first_line))
     again = _earlier(hash_spans(raw, line_starts, line_ends), line_text) & has_word
-    symbols = np.concatenate([[0], np.cumsum(SYMBOLS[raw])])
     return {
         "n_words": np.diff(first),
         "word_chars": sums(code_points(raw, starts, ends), first).astype(np.int64),
-        "n_symbols": symbols[offsets[1:]] - symbols[offsets[:-1]],
+        "n_symbols": count_in_spans(SYMBOLS[raw], offsets[:-1], offsets[1:]),
         "n_dup_lines": np.bincount(line_text[again], minlength=n_texts),
         "n_repeat_words": np.bincount(text[covered], minlength=n_texts),
     }
@@ -121,7 +118,7 @@ def quality_rules(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, lea
     model = fit(sample["text"], sample["label"].to_numpy())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in pieces(whole, most_bytes=2 << 20)):
+        for batch in (part for whole in batches for part in pieces(whole, most_bytes=1 << 19)):
             raw, offsets = utf8(batch["text"])
             counts = measure(raw, offsets)
             words = counts["n_words"]

@@ -103,11 +103,28 @@ def strip(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nda
     return starts, ends
 
 
+def count_in_spans(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Number of flags set in each span."""
+    total = np.zeros(len(flags) + 1, np.int32 if len(flags) < 1 << 31 else np.int64)
+    np.cumsum(flags, out=total[1:])
+    return (total[ends] - total[starts]).astype(np.int64)
+
+
 def code_points(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Number of code points in each span."""
-    count = np.zeros(len(raw) + 1, np.int64)
-    np.cumsum((raw & 0xC0) != 0x80, out=count[1:])
-    return count[ends] - count[starts]
+    return count_in_spans((raw & 0xC0) != 0x80, starts, ends)
+
+
+def gather(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the spans one after the other, and where each starts."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    return raw[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)], offsets
+
+
+def strings(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans as Arrow strings."""
+    data, offsets = gather(raw, starts, ends)
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
 
 
 @lru_cache(maxsize=2)
