@@ -42,6 +42,18 @@ def duck_rows(folder: str, sql: str) -> tuple[list[str], Counter]:
     return cols, Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
 
 
+def assert_same_sums(df, folder: str, sql: str, keys: int) -> None:
+    """As ``assert_same``, but figures after the first ``keys`` columns may differ in their last digits: sums of
+    doubles depend on the order of their rows."""
+    cols, want = duck_rows(folder, sql)
+    assert df.columns == cols, (df.columns, cols)
+    want, got = ({row[:keys]: row[keys:] for row in rows} for rows in (want, spark_rows(df)))
+    assert want.keys() == got.keys(), list(want.keys() ^ got.keys())[:4]
+    for key, row in want.items():
+        same = [math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) else a == b for a, b in zip(row, got[key], strict=True)]
+        assert all(same), (key, row, got[key])
+
+
 def assert_same(df, folder: str, sql: str) -> None:
     cols, want = duck_rows(folder, sql)
     assert df.columns == cols, (df.columns, cols)

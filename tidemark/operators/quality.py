@@ -19,6 +19,12 @@ def is_valid(feed: Feed) -> Column:
     return all_hold(not_null(*feed.required) + positive(*feed.positive))
 
 
+def failed_fields(feed: Feed) -> Column:
+    """Names of the fields whose silver rule fails, in the order of the rules."""
+    rules = zip((*feed.required, *feed.positive), not_null(*feed.required) + positive(*feed.positive), strict=True)
+    return F.array_compact(F.array(*(F.when(~F.coalesce(holds, F.lit(False)), F.lit(name)) for name, holds in rules)))
+
+
 def validate(df: DataFrame, feed: Feed) -> DataFrame:
     """Rows that pass the silver rules, unchanged, repeats kept.
 

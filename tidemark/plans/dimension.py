@@ -19,6 +19,7 @@ from tidemark.plans.common import scenario_lake
 from tidemark.plans.jobs import LoadRejected, load_dimension
 from tidemark.plans.params import AS_OF, CUT_TIMES, RERUN_TIME, RUN_TIME, sql_ts
 from tidemark.plans.profiles import STAGED_PROFILES_SQL, _PARSE, _SURVIVOR, _VALID
+from tidemark.plans.store import Lake
 from tidemark.session import configure, materialize
 from tidemark.sources.control import micros
 from tidemark.sources.lake import open_table, table_path
@@ -111,6 +112,16 @@ def load_dimension_over(spark: SparkSession, lake_dir: str, silver: str | DataFr
     return lake.dimension.read()
 
 
+def load_and_compact(lake: Lake, silver: str | DataFrame, run_ts: datetime) -> DataFrame:
+    """Load a lake's dimension once, then fold its versions into one; the dimension as readers see it."""
+    try:
+        load_dimension(lake, silver, run_ts)
+    except LoadRejected:
+        pass
+    lake.dimension.compact()
+    return lake.dimension.read()
+
+
 def replay_dimension_load(spark: SparkSession, lake_dir: str, first: datetime = RUN_TIME,
                           second: datetime = RERUN_TIME) -> DataFrame:
     """Merge the same staged rows twice; the second merge must change nothing."""

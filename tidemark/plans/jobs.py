@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.feeds import CUSTOMER_KEY, DIMENSION_JOB, PROFILES, Feed
 from tidemark.operators.quality import is_valid, length_violations, refine_rows, since, stage_latest
-from tidemark.operators.scd2 import classify, merge_current, next_key_base
+from tidemark.operators.scd2 import classify, merge_current
 from tidemark.plans.store import Lake
 from tidemark.session import configure
 from tidemark.sources.control import RunRecord
@@ -151,11 +151,10 @@ def load_dimension(lake: Lake, silver: str | DataFrame, run_ts: datetime, *,
                     detail = ", ".join(f"{r['customer_id']}.{r['column_name']}={r['value_length']}>{r['max_length']}"
                                        for r in bad)
                     raise LoadRejected(f"staged values exceed column limits: {detail}")
-            current = lake.dimension.current()
+            current, highest = lake.dimension.current(), lake.dimension.highest_key()
             classified = replace_table(classify(staged, current), lake.layout.changes)
-            start = next_key_base(lake.dimension.highest_key())
-            parts = merge_current(current, classified, F.lit(run_ts).cast("timestamp"), start)
-            version = lake.dimension.write_version(parts, record.run_id)
+            parts = merge_current(current, classified, F.lit(run_ts).cast("timestamp"), F.lit(highest).cast("long"))
+            version = lake.dimension.write_version(parts, record.run_id, highest)
             lake.marks.commit(DIMENSION_JOB, next_mark, run_ts, published=version)
             record.records_read, record.records_written = read, staged_count
     except Exception as err:

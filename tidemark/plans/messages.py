@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark import schemas
 from tidemark.feeds import PROFILES, TRANSACTIONS, Feed
+from tidemark.operators.quality import failed_fields
+from tidemark.plans.store import Layout
 from tidemark.session import configure, new_workspace
-from tidemark.sources.lake import open_table
+from tidemark.sources.lake import append_layer, open_table, read_layer
 from tidemark.sources.messages import encode_messages, parse_messages, write_text
 
 
@@ -50,6 +54,25 @@ def transaction_message_roundtrip(spark: SparkSession, lake_dir: str) -> DataFra
         *TRANSACTIONS.payload_columns, "ingestion_time")
 
 
+def rejected_messages(records: DataFrame, feed: Feed, name: str) -> DataFrame:
+    """The distinct records of a topic that the silver rules reject, as delivered, with the fields at fault."""
+    raw = ("topic", "partition", "offset", "timestamp", "value")
+    parsed = parse_messages(records, feed.payload, keep=raw).withColumn("failed_fields", failed_fields(feed))
+    # Most records pass and never reach the shuffle; records repeated whole are copies.
+    return (parsed.where(F.size("failed_fields") > 0).select(F.lit(name).alias("feed"), *raw, "failed_fields")
+            .dropDuplicates(["topic", "partition", "offset"]))
+
+
+def quarantine_messages(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Raw messages of both feeds that silver would reject, written to the quarantine table."""
+    configure(spark)
+    rejected = (rejected_messages(open_table(spark, lake_dir, "txn_messages"), TRANSACTIONS, "transactions")
+                .unionByName(rejected_messages(open_table(spark, lake_dir, "profile_messages"), PROFILES, "customers")))
+    path = Layout(new_workspace(spark, "quarantine")).quarantine
+    append_layer(rejected, path, ("feed",))
+    return read_layer(spark, path, schemas.QUARANTINED).select(*schemas.names(schemas.QUARANTINED))
+
+
 # ---- check SQL (DuckDB), used by the tests ----
 # DuckDB rejects the NaN token that Spark's JSON reader accepts, so the check SQL
 # marks it before parsing.
@@ -75,3 +98,16 @@ SELECT "partition", "offset", {', '.join(fields)} FROM o"""
 PARSED_TRANSACTIONS_SQL = _parse_sql("txn_messages", TRANSACTIONS)
 PARSED_PROFILES_SQL = _parse_sql("profile_messages", PROFILES)
 ROUNDTRIP_SQL = f"SELECT {', '.join(TRANSACTIONS.payload_columns)}, ingestion_time FROM txn_bronze"
+
+
+def _quarantine_sql(table: str, name: str, feed: Feed, parsed: str) -> str:
+    rules = [f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in feed.required]
+    rules += [f"CASE WHEN NOT coalesce({c} > 0, false) THEN '{c}' END" for c in feed.positive]
+    return f"""SELECT DISTINCT '{name}' AS feed, r.topic, r."partition", r."offset", r.timestamp, r.value,
+  list_filter([{', '.join(rules)}], lambda x: x IS NOT NULL) AS failed_fields
+FROM {table} r JOIN (SELECT DISTINCT * FROM ({parsed})) p ON r."partition" = p."partition" AND r."offset" = p."offset"
+WHERE len(failed_fields) > 0"""
+
+
+QUARANTINE_SQL = (_quarantine_sql("txn_messages", "transactions", TRANSACTIONS, PARSED_TRANSACTIONS_SQL) + "\nUNION ALL\n"
+                  + _quarantine_sql("profile_messages", "customers", PROFILES, PARSED_PROFILES_SQL))

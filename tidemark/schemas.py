@@ -33,6 +33,12 @@ MESSAGE_RECORD = _struct(
     ("key", T.BinaryType()), ("value", T.BinaryType()),
 )
 
+# Raw records that silver rejects, with the fields at fault.
+QUARANTINED = T.StructType([
+    T.StructField("feed", S, True), *(f for f in MESSAGE_RECORD.fields if f.name not in ("timestampType", "key")),
+    T.StructField("failed_fields", T.ArrayType(S), True),
+])
+
 
 def bronze(payload: T.StructType) -> T.StructType:
     return T.StructType(payload.fields + ARRIVAL_FIELDS.fields)
@@ -59,6 +65,8 @@ CUSTOMER_DIMENSION = _struct(
     ("is_current", B), ("created_at", TS),
 )
 
+TRANSACTION_FACTS = T.StructType(TRANSACTION_BRONZE.fields + [T.StructField("customer_sk", L, True)])
+
 JOB_MARKS = _struct(
     ("job_name", S), ("last_processed_timestamp", TS), ("last_run_status", S), ("updated_at", TS),
 )

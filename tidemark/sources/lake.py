@@ -26,6 +26,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder, without hidden ones; none if it doesn't exist."""
+    if not path_exists(spark, folder):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [name for name in (status.getPath().getName() for status in found) if name[0] not in "._"]
+
+
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A whole layer with a declared schema; a missing path raises (the run must fail)."""
     return spark.read.schema(schema).parquet(path)

@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def decode(records: DataFrame) -> DataFrame:
-    """Message bytes to UTF-8 text; key and other metadata are dropped unless kept by the caller."""
-    return records.withColumn("value", F.col("value").cast("string"))
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def is_single_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    A JSON reader stops at the end of the first value. So the text is read as the
+    first element of an array whose second element is the text's own hash: that
+    one comes second only if the first ended where it should.
+    """
+    mark = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT)
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.get(elements, F.lit(1)) == mark)
+
 
+def numbers_as_text(text: Column, names: Sequence[str]) -> Column:
+    """The JSON text with the numbers of the named fields in quotes, so that 1.50 isn't read as 1.5."""
+    fields = "|".join(re.escape(n) for n in names)
+    return F.regexp_replace(text, rf'(?<!\\)"({fields})"(\s*:\s*)(-?[0-9][0-9.eE+-]*)', '"$1"$2"$3"')
 
-def parse_payload(text, payload: T.StructType):
-    """Parse one JSON object against a fixed schema.
+
+def parse_messages(records: DataFrame, payload: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record with the payload fields flattened, after the ``keep`` columns.
 
     Field names match case-sensitively; missing fields and JSON nulls give NULL; a
     number in a string field keeps its JSON text; a quoted number in a double field
@@ -21,22 +40,22 @@ def parse_payload(text, payload: T.StructType):
     JSON object (more than one, text after it, single quotes) gives all-NULL fields;
     no record is dropped.
     """
-    # As the only element of an array, an object can't be followed by anything else.
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(payload), {"allowSingleQuotes": "false"})
-    parsed = F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
-    for f in payload.fields:
-        if isinstance(f.dataType, T.DoubleType | T.FloatType):
-            value = parsed[f.name]
-            quoted = text.rlike(f'"{f.name}"\\s*:\\s*"') & (F.isnan(value) | (F.abs(value) == float("inf")))
-            parsed = F.when(parsed.isNotNull(), parsed.withField(f.name, F.when(~F.coalesce(quoted, F.lit(False)), value)))
-    return parsed
+    doubles = [f.name for f in payload.fields if isinstance(f.dataType, T.DoubleType | T.FloatType)]
+    strings = [f.name for f in payload.fields if isinstance(f.dataType, T.StringType)]
+    text = F.col("_text")
+    parsed = F.when(is_single_object(text), F.from_json(numbers_as_text(text, strings), payload, STRICT))
+    # A generator, as the optimizer would repeat a plain expression for every field.
+    rows = (records.select(*(F.col(k).alias(f"_keep_{k}") for k in keep), F.col("value").cast("string").alias("_text"))
+            .select("*", F.inline(F.array(parsed))))
 
+    def number(name: str) -> Column:
+        """The field, unless it is a special value that the message has in quotes."""
+        value = F.col(name)
+        special = F.isnan(value) | (F.abs(value) == float("inf"))
+        return F.when(~F.coalesce(special, F.lit(False)) | ~text.rlike(f'"{name}"\\s*:\\s*"'), value).alias(name)
 
-def parse_messages(records: DataFrame, payload: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per record with the payload fields flattened (and the ``keep`` columns first)."""
-    decoded = decode(records)
-    parsed = decoded.select(*keep, parse_payload(F.col("value"), payload).alias("_p"))
-    return parsed.select(*keep, *[F.col(f"_p.{f.name}").alias(f.name) for f in payload.fields])
+    return rows.select(*(F.col(f"_keep_{k}").alias(k) for k in keep),
+                       *(number(f.name) if f.name in doubles else f.name for f in payload.fields))
 
 
 def encode_messages(rows: DataFrame, payload: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
