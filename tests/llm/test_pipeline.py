@@ -57,3 +57,18 @@ def test_rows_without_an_id_and_repeated_rows(spark, tmp_path):
     mixed = found(corpus_pipeline.mix_sources(spark, docs, ""))
     assert set(mixed) == set(once)
     assert all(found(docs).count(r) <= mixed.count(r) <= 2 * found(docs).count(r) for r in once)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_columns_named_like_those_of_the_stages(spark, tmp_path):
+    rng = random.Random(9)
+    docs = spark.createDataFrame([row(i, made_up_text(rng, 70), rng.choice("ab")) for i in range(60)], COLUMNS)
+    spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    extra = docs.select("*", *(F.lit(7).alias(c) for c in ("score", "n_words", "kept", "position", "Row_key", "size", "_text")))
+    plain, wide = docs, extra
+    for name, stage in corpus_pipeline.STAGES:
+        plain, wide = (written(stage(spark, x, str(tmp_path)), "stage") for x in (plain, wide))
+        assert sorted(plain.select("doc_id").collect()) == sorted(wide.select("doc_id").collect()) != [], name
+        if name != corpus_pipeline.STAGES[-1][0]:
+            assert set(extra.columns) <= set(wide.columns) and wide.where("score = 7 AND Row_key = 7 AND position = 7").count() == wide.count()
+    assert sorted(plain.collect()) == sorted(wide.collect())

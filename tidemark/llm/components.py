@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from tidemark.session import new_workspace
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let Spark hand over texts in batches of at most 8 MiB.
+
+    An executor holds several batches at once, and words and n-grams take many
+    times the memory of their text.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """The rows as a table in the shared scratch folder, which cuts their lineage."""
     path = new_workspace(df.sparkSession, label)

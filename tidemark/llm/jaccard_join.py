@@ -77,7 +77,7 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 def profiles(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id, n_shingles, digest``: the size of each document's set and a hash of its members."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in pieces(whole, most_bytes=4 << 20)):
+        for batch in (part for whole in batches for part in pieces(whole, most_bytes=1 << 20)):
             shingles, first = shingle_sets(batch["text"], words)
             sums = np.zeros(len(shingles) + 1, np.uint64)
             np.cumsum(mix(shingles ^ np.uint64(0x5DEECE66D)), out=sums[1:])
@@ -95,7 +95,7 @@ def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << CELL_BITS, np.uint32)
-        for batch in (part for whole in batches for part in pieces(whole, most_bytes=4 << 20)):
+        for batch in (part for whole in batches for part in pieces(whole, most_bytes=1 << 20)):
             raw, offsets = utf8(batch["text"])
             raw = lower(raw)
             starts, ends, first = split_words(raw, offsets)
@@ -218,7 +218,7 @@ def _both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
 def _filtered(pairs: DataFrame, test: Callable[..., bool], columns: list[str]) -> DataFrame:
     """The pairs whose values pass a test of ``u``'s values and then ``v``'s."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 64) for whole in batches for i in range(0, whole.num_rows, 64)):
             values = [batch[f"{side}_{c}"].to_pylist() for side in "uv" for c in columns]
             yield batch.select(["u", "v"]).filter(pa.array([test(*x) for x in zip(*values, strict=True)], pa.bool_()))
 

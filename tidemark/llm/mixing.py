@@ -79,13 +79,14 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), drifts: tuple[f
     if not 0 < most_repeats <= 2:
         raise ValueError("most_repeats must be over 0 and at most 2")
     ids = list(dict.fromkeys(("doc_id", key)))
+    # Rows without an id are spread by what else they have.
+    order = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64(key, F.col("text").cast("string")))
     rows = docs.select(
-        *ids, F.col("source").cast("string").alias("source"),
+        *ids, order.alias("at"), F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORDS)), F.lit(0)).cast("bigint").alias("size"))
     # Cumulative sizes without a window over a whole source: slices of the order first, then rows in a slice.
     slices = max(1, docs.count() // ROWS_PER_SLICE)
-    order = F.xxhash64("doc_id")
-    rows = rows.withColumn("at", order).withColumn("slice", F.pmod(F.shiftrightunsigned("at", 33), F.lit(slices)))
+    rows = rows.withColumn("slice", F.pmod(F.shiftrightunsigned("at", 33), F.lit(slices)))
     by_slice = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     up_to = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     by_slice = by_slice.withColumn("slice_start", F.coalesce(F.sum("slice_size").over(up_to), F.lit(0)))

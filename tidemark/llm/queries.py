@@ -27,9 +27,11 @@ from tidemark.llm import (
     toxicity,
     vector_search,
 )
+from tidemark.llm.components import small_batches
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

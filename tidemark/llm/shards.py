@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 ANSWERS = "bucket int, kind int, shard int, bits binary"
 
 
@@ -45,7 +45,7 @@ def bucketed(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> tuple[DataFra
     # Rows without an id are spread by their texts.
     key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("text")))
     return (rows.select(F.pmod(key, F.lit(buckets)).cast("int").alias("bucket"), "doc_id", "text"),
-            Layout(buckets, (buckets - 1).bit_length(), size))
+            Layout(buckets, ((buckets - 1) // 2).bit_length(), size))
 
 
 def in_order(table: pa.Table) -> pa.Table:
