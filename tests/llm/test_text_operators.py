@@ -256,11 +256,38 @@ def test_short_texts_are_like_their_edited_copies(spark):
         words = text.split()
         return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
+    def likeness(words, fraction):
+        return fingerprints.likeness(*(fingerprints.sketch(F.col(c), words, fraction) for c in "ab"))
+
     rows = spark.createDataFrame(list(zip(range(300), texts, edited, strict=True)), "i int, a string, b string").select(
-        "i", fingerprints.likeness(fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b"))).alias("like")).collect()
+        "i", likeness(5, 1.0).alias("like"), likeness(3, 1.0).alias("whole"),
+        likeness(fingerprints.SHINGLE_WORDS, fingerprints.FRACTION).alias("usual")).collect()
     for r in rows:
         a, b = shingles(texts[r.i]), shingles(edited[r.i])
         assert r.like > 0 and math.isclose(r.like, len(a & b) / len(a | b))
+    # With half of the hashes hardly any copy looks unlike, and likeness is nearly that of all.
+    assert sum(r.usual == 0 for r in rows) <= 6
+    assert sum(abs(r.usual - r.whole) for r in rows) / len(rows) < 0.1
+
+
+def test_crafted_spans_have_different_hashes():
+    """Sequences of period doubling, on which sums of powers agree whatever their base."""
+    one = b"a"
+    for _ in range(12):
+        one += one.translate(bytes.maketrans(b"ab", b"ba"))
+    other = one.translate(bytes.maketrans(b"ab", b"ba"))
+    raw, ends = np.frombuffer(one + other + one, np.uint8), np.array([4096, 8192, 12288])
+    a, b, again = hash_spans(raw, ends - 4096, ends)
+    assert a == again != b
+
+
+def test_long_spans_hash_alike_wherever_they_lie():
+    rng = np.random.default_rng(3)
+    span = rng.integers(0, 256, 2_500_000).astype(np.uint8)
+    raw = np.concatenate([span, span[:700], span])
+    starts, ends = np.array([0, 2_500_000, 2_500_000, 2_500_700]), np.array([2_500_000, 2_500_000, 2_500_700, 5_000_700])
+    whole, empty, short, again = hash_spans(raw, starts, ends)
+    assert whole == again and len({whole, empty, short}) == 3
 
 
 def test_digests_are_of_the_whole_text(spark):

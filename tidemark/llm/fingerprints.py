@@ -1,9 +1,9 @@
 """Document fingerprints: every shingle hash in a fixed fraction of the hash range.
 
 Such sketches grow with the document, so they merge by union and tell how much
-of a short text a long one contains. By default the fraction is 1: a text of a
-few words has too few shingles to spare any. Less makes sketches smaller and
-their answers estimates. Only DataFrame functions are used.
+of a short text a long one contains. Answers are estimates: short shingles and a
+fraction of a half leave texts of a few words enough hashes to compare. Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHINGLE_WORDS = 5
-FRACTION = 1.0
+SHINGLE_WORDS = 3
+FRACTION = 0.5
 CHARS_PER_RANGE = 6_000_000
 
 
