@@ -51,5 +51,45 @@ def test_misspelled_and_quoted_terms():
     matcher = Matcher(["stupid", "lowei*", "scum"])
     assert [matcher[w] for w in ("stupid", "stupld", "stuupid", "stupd", "stupi", "loweixyz", "scam", "student")] == [
         EXACT, MISSPELLED, MISSPELLED, MISSPELLED, MISSPELLED, EXACT, 0, 0]
+    short = Matcher(["idiot*", "moron*", "scum", "loser*", "stupid"])
+    assert {short[w] for w in ("idiiot", "morron", "scumm", "looser", "loosers", "atupid", "tupid", "sstupid")} == {MISSPELLED}
+    assert {short[w] for w in ("scrum", "scam", "closer", "close", "patriot", "more")} == {0}
     assert hits("you are scum", matcher) == (1, 0, 0)
     assert hits('they wrote "scum" there', matcher) == (0, 0, 1)
+
+
+def test_matcher_agrees_with_edit_distances():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    def expected(word, terms):
+        best = 0
+        for term in terms:
+            letters = term.rstrip("*")
+            starts = [word[:n] for n in range(len(word) + 1)] if term.endswith("*") else [word]
+            doubled = {letters[:i] + letters[i - 1:] for i in range(1, len(letters) + 1)} if len(letters) >= 4 else set()
+            if letters in starts:
+                return EXACT
+            if doubled & set(starts) or len(letters) >= 6 and any(distance(letters, s) <= 1 for s in starts):
+                best = MISSPELLED
+        return best
+
+    rng = random.Random(12)
+    found = set()
+    for _ in range(60):
+        terms = ["".join(rng.choice("abc") for _ in range(rng.randint(2, 8))) + rng.choice(["", "*"]) for _ in range(4)]
+        matcher = Matcher(terms)
+        for _ in range(150):
+            word = list(rng.choice(terms).rstrip("*"))
+            for _ in range(rng.randint(0, 2)):
+                at = rng.randrange(len(word) + 1)
+                word[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "b", "c"])
+            word = "".join(word) or "a"
+            assert matcher[word] == expected(word, terms), (word, terms)
+            found.add(matcher[word])
+    assert found == {0, EXACT, MISSPELLED}

@@ -33,6 +33,9 @@ WINDOW = 6
 _WORD = re.compile(r"[^\W\d_]+")
 _TOKEN = re.compile(r"[^\W\d_]+|[\"“”„«»]")
 EXACT, MISSPELLED = 2, 1
+# What has happened to a word so far: nothing, one letter doubled, or another single edit.
+SAME, DOUBLED, EDITED = 0, 1, 2
+ANY_ENDING = -1
 
 
 class Matcher(dict):
@@ -40,14 +43,16 @@ class Matcher(dict):
 
     Terms that end in ``*`` are stems: any ending may follow. Terms of at least
     ``fuzzy_from`` letters also match with one letter changed, left out or
-    added. States of the automaton are sets of (trie node, edits) and are made
-    as words need them.
+    added. Shorter ones, which many ordinary words are that close to, match with
+    one letter doubled, from ``doubled_from`` letters on. States of the automaton
+    are sets of (trie node, edit, letters) and are made as words need them.
     """
 
-    def __init__(self, terms: Iterable[str], fuzzy_from: int = 6, most_kept: int = 1_000_000):
+    def __init__(self, terms: Iterable[str], fuzzy_from: int = 6, doubled_from: int = 4, most_kept: int = 1_000_000):
         super().__init__()
         self.most_kept = most_kept
         self.children: list[dict[str, int]] = [{}]
+        self.letters: list[str] = [""]  # the letter that leads to each node
         self.ends: list[str] = [""]  # "" none, "." a term, "*" a stem
         self.reach: list[int] = [0]  # letters of the longest term through this node
         for term in sorted(set(terms)):
@@ -56,13 +61,14 @@ class Matcher(dict):
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
+                    self.letters.append(letter)
                     self.ends.append("")
                     self.reach.append(0)
                 node = self.children[node][letter]
                 self.reach[node] = max(self.reach[node], len(letters))
             self.ends[node] = "*" if term.endswith("*") else self.ends[node] or "."
             self.reach[node] = max(self.reach[node], len(letters))
-        self.fuzzy_from = fuzzy_from
+        self.least = {SAME: 0, DOUBLED: doubled_from, EDITED: fuzzy_from}
         self.start = self._state({(0, 0, 0)})
         self.steps: dict[tuple[frozenset, str], frozenset] = {}
 
@@ -70,20 +76,25 @@ class Matcher(dict):
         return frozenset(found)
 
     def _step(self, state: frozenset, letter: str) -> frozenset:
-        """(node, edits, depth) after one more letter; an open stem stays where it is."""
+        """(node, edit, depth) after one more letter; beyond a stem, the node is ANY_ENDING."""
         found = set()
-        for node, edits, depth in state:
-            if self.ends[node] == "*":
-                found.add((node, edits, depth))
+        for node, edit, depth in state:
+            if node == ANY_ENDING or self.ends[node] == "*" and depth >= self.least[edit]:
+                found.add((ANY_ENDING, edit, depth))
+            if node == ANY_ENDING:
+                continue
             if (child := self.children[node].get(letter)) is not None:
-                found.add((child, edits, depth + 1))
-            if edits == 0 and depth:  # the first letter has to be right
-                found.add((node, 1, depth))  # added
+                found.add((child, edit, depth + 1))
+            if edit == SAME:
+                if letter == self.letters[node]:
+                    found.add((node, DOUBLED, depth))
+                if not node or self.reach[node] >= self.least[EDITED]:
+                    found.add((node, EDITED, depth))  # added
                 for child in self.children[node].values():
-                    if self.reach[child] >= self.fuzzy_from:
-                        found.add((child, 1, depth + 1))  # changed
+                    if self.reach[child] >= self.least[EDITED]:
+                        found.add((child, EDITED, depth + 1))  # changed
                         if (next_child := self.children[child].get(letter)) is not None:
-                            found.add((next_child, 1, depth + 2))  # left out
+                            found.add((next_child, EDITED, depth + 2))  # left out
         return frozenset(found)
 
     def __missing__(self, word: str) -> int:
@@ -95,10 +106,10 @@ class Matcher(dict):
             if not state:
                 break
         best = 0
-        for node, edits, depth in state:
-            if self.ends[node] and (edits == 0 or depth >= self.fuzzy_from):
-                best = max(best, EXACT if edits == 0 else MISSPELLED)
-            elif edits == 0 and depth + 1 >= self.fuzzy_from and any(
+        for node, edit, depth in state:
+            if node == ANY_ENDING or self.ends[node] and depth >= self.least[edit]:
+                best = max(best, EXACT if edit == SAME else MISSPELLED)
+            elif edit == SAME and depth + 1 >= self.least[EDITED] and any(
                     self.ends[child] for child in self.children[node].values()):
                 best = max(best, MISSPELLED)  # the last letter left out
         if len(self) >= self.most_kept:
@@ -200,7 +211,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, l
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = _matcher(terms)
-        for batch in (part for whole in batches for part in pieces(whole, most_bytes=2 << 20)):
+        for batch in (part for whole in batches for part in pieces(whole, most_bytes=1 << 20)):
             x = _inputs(hits(text or "", matcher) for text in batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sigmoid(x @ weights))], ["doc_id", "score"])
 
