@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,22 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
 
+@contextmanager
+def interpreted(spark: SparkSession) -> Iterator[None]:
+    """Run many short queries without compiling each of them.
+
+    Every round of an iteration has new plans. The code that Spark generates for
+    them piles up in the executors, which takes more memory than the rounds' rows.
+    """
+    name = "spark.sql.codegen.wholeStage"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """The rows as a table in the shared scratch folder, which cuts their lineage."""
     path = new_workspace(df.sparkSession, label)

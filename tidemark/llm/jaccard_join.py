@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import shards
-from tidemark.llm.components import components, no_links, written
-from tidemark.llm.text_arrays import hash_spans, hash_windows, lower, mix, pieces, split_words, utf8
+from tidemark.llm.components import components, interpreted, no_links, written
+from tidemark.llm.text_arrays import give_back_memory, hash_spans, hash_windows, lower, mix, pieces, split_words, utf8
 
 # Shingle counts are estimated in a table of fixed size: 2 ** 20 cells, kept as one byte each.
 CELL_BITS = 20
@@ -84,6 +84,7 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
             digest = mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(first)), pa.array(digest.view(np.int64))],
                                              ["doc_id", "n_shingles", "digest"])
+        give_back_memory()
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         run, "doc_id bigint, n_shingles bigint, digest bigint")
@@ -105,6 +106,7 @@ def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
             [pa.array(range(CELL_PARTS), pa.int32()),
              pa.array([shards.pack(counts[i * size:(i + 1) * size]) for i in range(CELL_PARTS)], pa.binary())],
             ["part", "counts"])
+        give_back_memory()
 
     def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -171,6 +173,7 @@ def candidates(docs: DataFrame, chosen: DataFrame, words: int, percent: int) ->
 
     def ask(key: tuple[pa.Scalar], table: pa.Table, members: pa.Table) -> pa.Table:
         keys = prefixes(table, members)[5]
+        give_back_memory()
         parts = layout.cut(keys)
         return pa.table({"shard": pa.array([s for s, _, _ in parts], pa.int32()),
                          "bucket": pa.array([key[0].as_py()] * len(parts), pa.int32()),
@@ -190,6 +193,7 @@ def candidates(docs: DataFrame, chosen: DataFrame, words: int, percent: int) ->
         cut = np.searchsorted(inside, first)
         some = np.flatnonzero(np.diff(cut))
         sets = [np.sort(shingles[first[i]:first[i + 1]]) for i in some]
+        give_back_memory()
         return pa.table({
             "doc_id": table["doc_id"].take(pa.array(some)), "n": np.diff(first)[some], "k": k[some],
             "shared": pa.array([shingles[inside[cut[i]:cut[i + 1]]].view(np.int64) for i in some], pa.list_(pa.int64())),
@@ -221,6 +225,7 @@ def _filtered(pairs: DataFrame, test: Callable[..., bool], columns: list[str]) -
         for batch in (whole.slice(i, 64) for whole in batches for i in range(0, whole.num_rows, 64)):
             values = [batch[f"{side}_{c}"].to_pylist() for side in "uv" for c in columns]
             yield batch.select(["u", "v"]).filter(pa.array([test(*x) for x in zip(*values, strict=True)], pa.bool_()))
+        give_back_memory()
 
     return pairs.mapInArrow(run, "u bigint, v bigint")
 
@@ -351,7 +356,8 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     linked = sizes.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = linked.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     sets = written(candidates(docs, copies.select(F.col("first_id").alias("doc_id")).distinct(), words, percent), "candidates")
-    classes = link_classes(sets, percent)
+    with interpreted(docs.sparkSession):
+        classes = link_classes(sets, percent)
     roots = copies.join(classes, copies["first_id"] == classes["u"], "left").select(
         "digest", "n_shingles", F.coalesce("v", "first_id").alias("root"))
     found = sizes.join(roots, ["digest", "n_shingles"], "left")

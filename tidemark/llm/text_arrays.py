@@ -6,8 +6,8 @@ is split and hashed without a Python object for every word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _BLOCK_BYTES = 1 << 20
 
 
@@ -35,7 +35,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers wait for their next task between stages. What they keep for it
+    isn't there for the joins and sorts that run meanwhile.
+    """
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+    except (OSError, AttributeError):  # another C library, which needs no such call
+        pass
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,31 +137,32 @@ def strings(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
-
-
 def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; spans are in order and don't overlap.
 
-    Prefix sums of a polynomial over the bytes give every span's hash at once,
-    in blocks so that memory doesn't follow the batch.
+    Each byte is mixed with its place in the span, and a span's hash comes from the
+    sum. Prefix sums give all spans of a block of bytes at once; a span may reach
+    over many blocks, so memory follows neither the batch nor the longest span.
     """
-    out = np.empty(len(starts), np.uint64)
-    i = 0
-    while i < len(starts):
-        j = max(i + 1, int(np.searchsorted(starts, starts[i] + _BLOCK_BYTES)))
-        low, high = int(starts[i]), int(ends[j - 1])
-        up, down = _powers(1 << max(20, (high - low).bit_length()))
+    total = np.zeros(len(starts), np.uint64)
+    for low in range(0, len(raw), _BLOCK_BYTES):
+        high = min(low + _BLOCK_BYTES, len(raw))
+        i, j = int(np.searchsorted(ends, low, side="right")), int(np.searchsorted(starts, high))
+        if i >= j:
+            continue
+        inside = np.maximum(starts[i:j], low)
+        start_of_byte = np.repeat(np.append(low, starts[i:j]), np.diff(np.concatenate([[low], inside, [high]])))
+        values = (np.arange(low, high) - start_of_byte).astype(np.uint64) << np.uint64(8)
+        values |= raw[low:high]
+        values += np.uint64(1)
+        values *= _BASE
+        values ^= values >> np.uint64(32)
+        values *= _FACTOR
+        values ^= values >> np.uint64(29)
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[raw[low:high]] * up[:high - low], out=sums[1:])
-        s, e = starts[i:j] - low, ends[i:j] - low
-        out[i:j] = mix((sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64))
-        i = j
-    return out
+        np.cumsum(values, out=sums[1:])
+        total[i:j] += sums[np.minimum(ends[i:j], high) - low] - sums[inside - low]
+    return mix(total + (ends - starts).astype(np.uint64))
 
 
 def hash_windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
