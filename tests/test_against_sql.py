@@ -16,6 +16,7 @@ CASES = {
                                        transactions.three_run_transactions_sql()),
     "refine_transactions_rerun_after_crash": (transactions.refine_transactions_rerun_after_crash,
                                               transactions.rerun_after_crash_sql()),
+    "rebuild_silver_days": (transactions.rebuild_silver_days, transactions.rebuilt_days_sql()),
     "silver_cross_run_duplicates": (transactions.silver_cross_run_duplicates,
                                     transactions.cross_run_duplicates_sql()),
     "empty_increment_run": (transactions.empty_increment_run, transactions.EMPTY_INCREMENT_SQL),

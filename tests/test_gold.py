@@ -1,5 +1,6 @@
 """Transaction facts, fraud screening, gold tables and the quarantine, each against SQL or plain Python."""
 
+import json
 import random
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
@@ -124,3 +125,24 @@ def test_every_record_is_quarantined_or_valid(spark, odd):
             if all(r[c] is not None for c in feed.required) and all(r[c] is not None and not r[c] <= 0 for c in feed.positive):
                 valid.add(key)
         assert rejected and valid and rejected | valid == set(seen) and not rejected & valid
+
+
+@pytest.mark.parametrize("table", ["sf01", "odd"])
+def test_schema_report_counts_what_a_json_reader_finds(spark, request, table):
+    folder = request.getfixturevalue(table)
+    want = defaultdict(set)
+    for name, feed, label in (("txn_messages", messages.TRANSACTIONS, "transactions"), ("profile_messages", messages.PROFILES, "customers")):
+        for r in spark.read.parquet(f"{folder}/{name}.parquet").collect():
+            try:
+                message = json.loads(r["value"].decode())
+            except (AttributeError, ValueError):
+                message = None
+            kinds = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+            found = {f: kinds.get(type(v), "number") for f, v in message.items()} if isinstance(message, dict) else {None: "unreadable"}
+            if isinstance(message, dict):
+                found = dict.fromkeys(feed.payload_columns, "missing") | found
+            for field, kind in found.items():
+                want[label, field, kind, field in feed.payload_columns].add((r["topic"], r["partition"], r["offset"], r["timestamp"]))
+    got = {(r.feed, r.field, r.json_type, r.known): (r.messages, r.first_seen, r.last_seen)
+           for r in messages.message_schema_report(spark, folder).collect()}
+    assert got == {key: (len(records), min(r[3] for r in records), max(r[3] for r in records)) for key, records in want.items()}

@@ -1,7 +1,9 @@
 """The batch jobs and streams on scratch lakes: marks, audit rows, failures, restarts."""
 
 import tempfile
-from datetime import UTC, datetime
+from collections import Counter
+from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.feeds import DIMENSION_JOB, PROFILES, TRANSACTIONS
 from tidemark.operators.quality import since
-from tidemark.plans.ingest import resume_ingest
-from tidemark.plans.jobs import LoadRejected, load_dimension, refine, write_increment
+from tidemark.plans.ingest import ingest_from_latest, resume_ingest, spool_records
+from tidemark.plans.jobs import LoadRejected, load_dimension, rebuild_days, refine, write_increment
 from tidemark.plans.store import Lake
 from tidemark.sources.control import micros
 from tidemark.sources.lake import read_or_empty, table_path
@@ -145,3 +147,69 @@ def test_only_single_json_objects_parse(spark):
     got = {r.value: r for r in parse_messages(records, TRANSACTIONS.payload, keep=("value",)).collect()}
     assert all(got[v].transaction_id == "a" and str(got[v].amount) == str(amount) for v, amount in good.items())
     assert all(got[v].transaction_id is None for v in bad)
+
+
+@pytest.mark.parametrize("feed", [TRANSACTIONS, PROFILES], ids=["transactions", "profiles"])
+def test_streams_start_at_the_latest_offsets_and_keep_their_start(spark, feed):
+    lake = fresh_lake(spark)
+    topic = Path(lake.layout.root) / "topic"
+
+    def arrive(*offsets):
+        """Made-up records whose values name their offset."""
+        rows = [("t", o % 2, o, R(1), 0, None, f'{{"customer_id":"{o}"}}'.encode()) for o in offsets]
+        before = set(topic.glob("*.parquet"))
+        spool_records(spark.createDataFrame(rows, schemas.MESSAGE_RECORD), str(topic), 1)
+        return set(topic.glob("*.parquet")) - before
+
+    def ingested():
+        return sorted(int(r["customer_id"]) for r in ingest_from_latest(lake, str(topic), feed).collect())
+
+    old = arrive(1, 2, 3, 4)
+    assert ingested() == []
+    arrive(5, 6)
+    for file in old:  # expired from the topic
+        file.unlink()
+    assert ingested() == [5, 6]
+    arrive(2, 7)  # an old offset delivered again
+    assert ingested() == [5, 6, 7]
+
+
+@pytest.mark.parametrize(("table", "feed"), [("txn_messages", TRANSACTIONS), ("profile_messages", PROFILES)])
+def test_bronze_has_every_record_as_often_as_the_topic(spark, sf01, table, feed):
+    def rows(df):
+        return Counter(str(tuple(r)) for r in df.select(*feed.payload_columns).collect())
+
+    messages = spark.read.parquet(table_path(sf01, table))
+    assert rows(resume_ingest(spark, sf01, table, feed)) == rows(parse_messages(messages, feed.payload))
+
+
+def test_numbers_in_text_fields_keep_their_text(spark):
+    # Made-up payloads.
+    values = {'{"transaction_id":1.50}': "1.50", '{"transaction_id" : 1e2}': "1e2", '{"transaction_id":-0}': "-0",
+              '{"transaction_id":true}': "true", '{"transaction_id":"\\"city\\": 1.50"}': '"city": 1.50',
+              '{"transaction_id":"a"}]': None, '{"transaction_id":"a"}] junk': None, '{"transaction_id":"a"},{"transaction_id":"b"}': None}
+    records = spark.createDataFrame([(v,) for v in values], "value string")
+    assert {r.value: r.transaction_id for r in parse_messages(records, TRANSACTIONS.payload, keep=("value",)).collect()} == values
+
+
+def test_rebuilt_days_replace_just_those_days(spark):
+    lake = fresh_lake(spark)
+    path = lake.layout.silver_transactions
+
+    def bronze(*rows):
+        """Made-up transactions: id, day of arrival and amount."""
+        made_up = [(i, "c", "acc", "UPI", None, amount, None, None, None, None, None, R(day), 2025, 7, day) for i, day, amount in rows]
+        return spark.createDataFrame(made_up, TRANSACTIONS.bronze)
+
+    def silver():
+        return sorted((r.transaction_id, r.day, r.amount, r.processed_timestamp.day)
+                      for r in read_or_empty(spark, path, TRANSACTIONS.silver).collect())
+
+    refine(lake, TRANSACTIONS, bronze(("a", 1, 1.0), ("b", 2, 1.0), ("c", 3, 1.0), ("d", 4, 1.0)), path, R(5))
+    mark = lake.marks.mark_micros(TRANSACTIONS.refine_job)
+    # Day 2 has a corrected and a late row, and one that silver holds on day 1; day 3 has none any more.
+    mended = bronze(("a", 1, 1.0), ("b", 2, 9.0), ("e", 2, 1.0), ("a", 2, 1.0), ("d", 4, 7.0))
+    for _ in range(2):
+        rebuild_days(lake, TRANSACTIONS, mended, path, date(2025, 7, 2), date(2025, 7, 3), R(6))
+        assert silver() == [("a", 1, 1.0, 5), ("b", 2, 9.0, 6), ("d", 4, 1.0, 5), ("e", 2, 1.0, 6)]
+    assert lake.marks.mark_micros(TRANSACTIONS.refine_job) == mark

@@ -12,8 +12,9 @@ from tidemark.feeds import PROFILES, TRANSACTIONS, Feed
 from tidemark.plans.jobs import LoadRejected, load_dimension, refine
 from tidemark.plans.params import RUN_TIME
 from tidemark.plans.store import Lake
+from tidemark.schemas import MESSAGE_RECORD
 from tidemark.session import configure, new_workspace
-from tidemark.sources.lake import open_table, read_or_empty, table_path
+from tidemark.sources.lake import open_table, path_exists, read_or_empty, table_path
 from tidemark.streaming.ingest import after_offsets, ingest, read_topic, run_to_end, stop_after
 
 
@@ -24,10 +25,6 @@ def spool_records(records: DataFrame, folder: str, segments: int) -> str:
     return folder
 
 
-def _bronze_path(lake: Lake, feed: Feed) -> str:
-    return lake.layout.bronze_transactions if feed.name == "transactions" else lake.layout.bronze_profiles
-
-
 def _table_topic(spark: SparkSession, lake_dir: str, table: str):
     """Stream the lake's record table itself: the folder, filtered to that one file."""
     return read_topic(spark, spool=lake_dir, glob=os.path.basename(table_path(lake_dir, table)))
@@ -35,7 +32,7 @@ def _table_topic(spark: SparkSession, lake_dir: str, table: str):
 
 def stream_feed(spark: SparkSession, lake: Lake, records: DataFrame, feed: Feed) -> DataFrame:
     """Run the ingest stream over all available records; the bronze table read back."""
-    bronze = _bronze_path(lake, feed)
+    bronze = lake.layout.bronze(feed)
     run_to_end(ingest(records, feed, bronze, lake.layout.checkpoint(feed.name)))
     return read_or_empty(spark, bronze, feed.bronze)
 
@@ -63,7 +60,7 @@ def resume_ingest(spark: SparkSession, lake_dir: str, table: str, feed: Feed, *,
     """
     lake = Lake(spark, new_workspace(spark, f"resume-{feed.name}"))
     spool = spool_records(open_table(spark, lake_dir, table), f"{lake.layout.root}/topic", segments)
-    bronze, ckpt = _bronze_path(lake, feed), lake.layout.checkpoint(feed.name)
+    bronze, ckpt = lake.layout.bronze(feed), lake.layout.checkpoint(feed.name)
     first = ingest(read_topic(spark, spool=spool, files_per_batch=1), feed, bronze, ckpt, available_now=False)
     stop_after(first, stop_after_batches)
     run_to_end(ingest(read_topic(spark, spool=spool, files_per_batch=1), feed, bronze, ckpt))
@@ -104,16 +101,31 @@ def ingest_profiles_to_dimension(spark: SparkSession, lake_dir: str, run_ts: dat
     return lake.dimension.read()
 
 
-def latest_offsets(records: DataFrame) -> dict[tuple[str, int], int]:
-    """Newest offset per topic partition (one row per partition reaches the driver)."""
-    rows = records.groupBy("topic", "partition").agg(F.max("offset").alias("o")).collect()
-    return {(r["topic"], r["partition"]): r["o"] for r in rows}
+def latest_offsets(records: DataFrame) -> DataFrame:
+    """``topic, partition, offset``: the newest offset of each topic partition."""
+    return records.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+
+
+def start_offsets(lake: Lake, feed: Feed, topic_folder: str) -> dict[tuple[str, int], int]:
+    """Offsets that were the latest when the feed's stream was first started.
+
+    Kept beside the stream's checkpoint, so that every restart begins after the same
+    ones, even if the files that held them have left the topic since. One row for each
+    partition of the topic.
+    """
+    path = lake.layout.checkpoint(f"{feed.name}-start")
+    if not path_exists(lake.spark, f"{path}/_SUCCESS"):
+        records = read_or_empty(lake.spark, topic_folder, MESSAGE_RECORD)
+        latest_offsets(records).coalesce(1).write.mode("append").parquet(path)
+    # An interrupted first attempt may have left its rows too; the earliest start counts.
+    rows = lake.spark.read.schema("topic string, partition int, offset bigint").parquet(path)
+    return {(r["topic"], r["partition"]): r["first"] for r in rows.groupBy("topic", "partition").agg(F.min("offset").alias("first")).collect()}
 
 
-def ingest_from_latest(spark: SparkSession, topic_folder: str, feed: Feed,
-                       start: dict[tuple[str, int], int]) -> DataFrame:
-    """Ingest only records past ``start`` (the offsets that were latest when the stream
-    was first started); files that expired from the topic folder are skipped."""
-    lake = Lake(spark, new_workspace(spark, f"latest-{feed.name}"))
-    records = after_offsets(read_topic(spark, spool=topic_folder, files_per_batch=1), start)
-    return stream_feed(spark, lake, records, feed)
+def ingest_from_latest(lake: Lake, topic_folder: str, feed: Feed) -> DataFrame:
+    """Ingest what has come to a topic folder since the feed's stream was first started.
+
+    Files that have expired from the folder are skipped.
+    """
+    start = start_offsets(lake, feed, topic_folder)
+    return stream_feed(lake.spark, lake, after_offsets(read_topic(lake.spark, spool=topic_folder), start), feed)

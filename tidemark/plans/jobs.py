@@ -9,9 +9,9 @@ non-zero.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -19,9 +19,9 @@ from tidemark.feeds import CUSTOMER_KEY, DIMENSION_JOB, PROFILES, Feed
 from tidemark.operators.quality import is_valid, length_violations, refine_rows, since, stage_latest
 from tidemark.operators.scd2 import classify, merge_current
 from tidemark.plans.store import Lake
-from tidemark.session import configure
+from tidemark.session import configure, materialize
 from tidemark.sources.control import RunRecord
-from tidemark.sources.lake import append_layer, read_layer, replace_table
+from tidemark.sources.lake import append_layer, read_layer, read_or_empty, replace_days, replace_table
 
 
 class LoadRejected(RuntimeError):
@@ -71,27 +71,38 @@ def write_increment(lake: Lake, feed: Feed, bronze: str | DataFrame, silver_path
                     run_ts: datetime, *, exactly_once: bool = False) -> WriteResult:
     """Read after the mark, validate, dedupe, stamp and append to silver in one write.
 
-    The counters ride on the write through ``observe``: nothing is counted in a
-    separate pass over bronze, and empty or all-rejected increments still report.
+    What was read is counted by an aggregation over the few columns that the rules
+    need. Counters that ride on tasks before a shuffle would count a task twice that
+    a lost executor makes Spark run again.
     """
     mark = lake.marks.mark_micros(feed.refine_job)
     src = _source(lake, bronze, feed.bronze)
     increment = since(src, "ingestion_time", mark, date_parts=True)
-    read_obs, write_obs = Observation("read"), Observation("written")
-    increment = increment.observe(
-        read_obs,
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(~is_valid(feed)).alias("rejected"),
-        F.max(F.unix_micros("ingestion_time")).alias("next_mark"),
-    )
+    read, rejected, next_mark = increment.agg(
+        F.count(F.lit(1)), F.count_if(~is_valid(feed)), F.max(F.unix_micros("ingestion_time"))).first()
+    if not read:
+        return WriteResult(0, 0, 0, None)
     rows = refine_rows(increment, feed, F.lit(run_ts).cast("timestamp"))
     if exactly_once:
         rows = drop_written(rows, earlier_keys(src, feed, mark), feed)
-    rows = rows.observe(write_obs, F.count(F.lit(1)).alias("written"))
-    append_layer(rows.select(*schemas.names(feed.silver)), silver_path)
-    got_read, got_written = read_obs.get, write_obs.get
-    return WriteResult(int(got_read["read"]), int(got_read["rejected"] or 0),
-                       int(got_written["written"]), got_read["next_mark"])
+    written = append_layer(rows.select(*schemas.names(feed.silver)), silver_path)
+    return WriteResult(read, rejected, written, next_mark)
+
+
+def rebuild_days(lake: Lake, feed: Feed, bronze: str | DataFrame, silver_path: str, first: date, last: date,
+                 run_ts: datetime) -> None:
+    """Rebuild the silver rows of a range of days from bronze and replace just those days.
+
+    Rules and dedup are those of a refine run, whatever the mark, which stays. A row
+    whose key silver still holds on another day isn't added again. The result
+    doesn't depend on what the days held before, so a rebuild can be repeated.
+    """
+    configure(lake.spark)
+    in_days = F.make_date("year", "month", "day").between(F.lit(first), F.lit(last))
+    elsewhere = read_or_empty(lake.spark, silver_path, feed.silver).where(~in_days).select(*feed.dedupe_keys)
+    rows = refine_rows(_source(lake, bronze, feed.bronze).where(in_days), feed, F.lit(run_ts).cast("timestamp"))
+    fresh = materialize(drop_written(rows, elsewhere, feed).select(*schemas.names(feed.silver)))
+    replace_days(fresh, silver_path, [first + timedelta(days=n) for n in range((last - first).days + 1)])
 
 
 def refine(lake: Lake, feed: Feed, bronze: str | DataFrame, silver_path: str, run_ts: datetime,
@@ -136,11 +147,8 @@ def load_dimension(lake: Lake, silver: str | DataFrame, run_ts: datetime, *,
     try:
         mark = lake.marks.mark_micros(DIMENSION_JOB)
         increment = since(_source(lake, silver, PROFILES.silver), "processed_timestamp", mark)
-        read_obs = Observation("read")
-        increment = increment.observe(read_obs, F.count(F.lit(1)).alias("read"),
-                                      F.max(F.unix_micros("processed_timestamp")).alias("next_mark"))
+        read, next_mark = increment.agg(F.count(F.lit(1)), F.max(F.unix_micros("processed_timestamp"))).first()
         staged = replace_table(stage_latest(increment), lake.layout.staging)
-        read, next_mark = int(read_obs.get["read"]), read_obs.get["next_mark"]
         if read:
             staged_count = staged.count()
             if not staged.where(F.col(CUSTOMER_KEY).isNull()).isEmpty():
@@ -165,5 +173,5 @@ def load_dimension(lake: Lake, silver: str | DataFrame, run_ts: datetime, *,
     return record
 
 
-__all__ = ["LoadRejected", "WriteResult", "earlier_keys", "load_dimension", "refine",
+__all__ = ["LoadRejected", "WriteResult", "earlier_keys", "load_dimension", "rebuild_days", "refine",
            "write_increment"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.feeds import PROFILES, TRANSACTIONS, Feed
+from tidemark.operators.message_schema import schema_report
 from tidemark.operators.quality import failed_fields
 from tidemark.plans.store import Layout
 from tidemark.session import configure, new_workspace
@@ -54,6 +55,13 @@ def transaction_message_roundtrip(spark: SparkSession, lake_dir: str) -> DataFra
         *TRANSACTIONS.payload_columns, "ingestion_time")
 
 
+def message_schema_report(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Fields and JSON types that the messages of both feeds have, beside those their schemas name."""
+    configure(spark)
+    return (schema_report(open_table(spark, lake_dir, "txn_messages"), TRANSACTIONS.payload_columns, "transactions")
+            .unionByName(schema_report(open_table(spark, lake_dir, "profile_messages"), PROFILES.payload_columns, "customers")))
+
+
 def rejected_messages(records: DataFrame, feed: Feed, name: str) -> DataFrame:
     """The distinct records of a topic that the silver rules reject, as delivered, with the fields at fault."""
     raw = ("topic", "partition", "offset", "timestamp", "value")

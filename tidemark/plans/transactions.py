@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from tidemark.feeds import TRANSACTIONS
 from tidemark.operators.audit import run_metrics
 from tidemark.operators.quality import dedupe, rejected, validate
 from tidemark.plans.common import default_mark, run_three, scenario_lake, silver_of
-from tidemark.plans.jobs import refine, write_increment
-from tidemark.plans.params import CUT_TIMES, RERUN_TIME, RUN_TIME, sql_ts
+from tidemark.plans.jobs import rebuild_days, refine, write_increment
+from tidemark.plans.params import CUT_TIMES, REBUILD_TIME, REBUILT_DAYS, RERUN_TIME, RUN_TIME, sql_ts
 from tidemark.plans.store import Lake
 from tidemark.session import configure
 from tidemark.sources.control import from_micros
@@ -68,6 +68,15 @@ def refine_transactions_three_runs(spark: SparkSession, lake_dir: str,
     return silver_of(run_three(spark, lake_dir, TRANSACTIONS, "txn_bronze", cuts), TRANSACTIONS)
 
 
+def rebuild_silver_days(spark: SparkSession, lake_dir: str, days: tuple[date, date] = REBUILT_DAYS,
+                        run_ts: datetime = REBUILD_TIME) -> DataFrame:
+    """Three refine runs, then a range of days rebuilt from bronze; all of silver afterwards."""
+    configure(spark)
+    lake = run_three(spark, lake_dir, TRANSACTIONS, "txn_bronze", CUT_TIMES)
+    rebuild_days(lake, TRANSACTIONS, _bronze(lake_dir), lake.layout.silver_transactions, *days, run_ts)
+    return silver_of(lake, TRANSACTIONS)
+
+
 def refine_transactions_rerun_after_crash(spark: SparkSession, lake_dir: str, first: datetime = RUN_TIME,
                                           second: datetime = RERUN_TIME) -> DataFrame:
     """A run that appended to silver but died before storing its mark, then its rerun.
@@ -176,6 +185,15 @@ def three_run_transactions_sql(cuts: tuple[datetime, ...] = CUT_TIMES) -> str:
     FROM txn_bronze WHERE ingestion_time <= {t3} AND {VALID_RULE})) WHERE rn = 1"""
 
 
+def rebuilt_days_sql(days: tuple[date, date] = REBUILT_DAYS, run_ts: datetime = REBUILD_TIME) -> str:
+    in_days = f"make_date(year, month, day) BETWEEN DATE '{days[0]}' AND DATE '{days[1]}'"
+    return f"""WITH s AS ({three_run_transactions_sql()}), kept AS (SELECT * FROM s WHERE NOT {in_days})
+SELECT * FROM kept UNION ALL
+SELECT {_COLS}, {sql_ts(run_ts)} AS processed_timestamp, 'bronze' AS source_layer FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_SURVIVOR}) AS rn FROM txn_bronze
+  WHERE {VALID_RULE} AND {in_days}) WHERE rn = 1 AND transaction_id NOT IN (SELECT transaction_id FROM kept)"""
+
+
 def rerun_after_crash_sql(first: datetime = RUN_TIME, second: datetime = RERUN_TIME) -> str:
     return f"{refined_transactions_sql(first)} UNION ALL {refined_transactions_sql(second)}"
 

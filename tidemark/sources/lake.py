@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.schemas import DATE_PARTITIONS
@@ -49,13 +51,33 @@ def read_or_empty(spark: SparkSession, paths: str | Sequence[str], schema: T.Str
     return spark.read.schema(schema).parquet(*present)
 
 
-def append_layer(df: DataFrame, path: str, partition_by: Sequence[str] = DATE_PARTITIONS) -> None:
-    """Append, keeping the bronze date partitions.
+def append_layer(df: DataFrame, path: str, partition_by: Sequence[str] = DATE_PARTITIONS) -> int:
+    """Append, keeping the bronze date partitions; returns the number of rows written.
 
     Rows are rebalanced by partition first, so the number of files follows the data
     and not the number of tasks; adaptive execution splits a large partition.
+    They are counted by the tasks that write them, which Spark adds up once each,
+    even if lost executors make it run tasks again.
     """
-    df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    written = Observation("written")
+    rows = df.hint("rebalance", *partition_by).observe(written, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return int(written.get["rows"] or 0)
+
+
+def replace_days(df: DataFrame, path: str, days: Sequence[date]) -> None:
+    """Replace the given days of a layer partitioned by date with ``df``; other days stay untouched.
+
+    Interrupted, it may leave a day without rows; the same call then completes it.
+    """
+    filled = {date(*r) for r in df.select(*DATE_PARTITIONS).distinct().collect()}
+    (df.hint("rebalance", *DATE_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*DATE_PARTITIONS).parquet(path))
+    # Spark replaces the partitions that have rows; the others are emptied one by one.
+    for day in days:
+        folder = f"{path}/year={day.year}/month={day.month}/day={day.day}"
+        if day not in filled and path_exists(df.sparkSession, folder):
+            df.drop(*DATE_PARTITIONS).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
