@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm import byte_bpe, jaccard_join, line_dedup, mixing, quality_rules
 from tidemark.llm.components import small_batches, written
@@ -35,9 +36,17 @@ def _add(docs: DataFrame, role: str, values: Column) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with a key of its own for each row, in the order of ``doc_id``, null last; and the key's name."""
+    """The documents with a key of its own for each row, in the order of ``doc_id``, null last; and the key's name.
+
+    Ids that are numbers and tell all rows apart are the keys.
+    """
     small_batches(docs.sparkSession)
-    if not added_name(docs, KEY):
+    if added_name(docs, KEY):
+        return docs, added_name(docs, KEY)
+    repeated = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+    if docs.schema["doc_id"].dataType == T.LongType() and repeated.isEmpty():
+        docs = _add(docs, KEY, F.col("doc_id"))
+    else:
         order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
         # Written, because the keys would differ if they were computed again.
         docs = written(_add(docs.repartitionByRange(*order).sortWithinPartitions(*order), KEY, F.monotonically_increasing_id()),
