@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import __main__ as programs
-from tidemark import schemas
-from tidemark.feeds import DIMENSION_JOB, PROFILES, TRANSACTIONS
+from tidemark.feeds import DIMENSION_JOB, PROFILES
 from tidemark.plans.jobs import LoadRejected, load_dimension
 from tidemark.plans.programs import start_program
 from tidemark.plans.store import Lake
