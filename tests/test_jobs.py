@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.feeds import DIMENSION_JOB, PROFILES, TRANSACTIONS
 from tidemark.operators.quality import since
-from tidemark.plans.ingest import ingest_from_latest, resume_ingest, spool_records
+from tidemark.plans.ingest import ingest_from_latest, ingest_profiles_to_dimension, resume_ingest, spool_records
 from tidemark.plans.jobs import LoadRejected, load_dimension, rebuild_days, refine, write_increment
 from tidemark.plans.store import Lake
 from tidemark.sources.control import micros
@@ -213,3 +213,14 @@ def test_rebuilt_days_replace_just_those_days(spark):
         rebuild_days(lake, TRANSACTIONS, mended, path, date(2025, 7, 2), date(2025, 7, 3), R(6))
         assert silver() == [("a", 1, 1.0, 5), ("b", 2, 9.0, 6), ("d", 4, 1.0, 5), ("e", 2, 1.0, 6)]
     assert lake.marks.mark_micros(TRANSACTIONS.refine_job) == mark
+
+
+@pytest.mark.parametrize("customers", [3, 0])
+def test_topic_table_of_many_files_reaches_the_dimension(spark, tmp_path, customers):
+    # Made-up customer updates, two for each customer, in a folder of several files.
+    rows = [("t", 0, 2 * c + day, R(1), 0, None,
+             f'{{"customer_id":"{c}","customer_name":"n","email":"e","city":"{day}","update_timestamp":"2025-06-0{day}T00:00:00"}}'.encode())
+            for c in range(customers) for day in (1, 2)]
+    spark.createDataFrame(rows, schemas.MESSAGE_RECORD).repartition(3).write.parquet(table_path(str(tmp_path), "profile_messages"))
+    got = ingest_profiles_to_dimension(spark, str(tmp_path)).collect()
+    assert sorted((r.customer_sk, r.customer_id, r.city) for r in got) == [(c + 1, str(c), "2") for c in range(customers)]

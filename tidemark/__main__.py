@@ -6,7 +6,6 @@ A program ends with status 0 only if its run succeeded, so a scheduler can stop
 from __future__ import annotations
 
 import argparse
-import os
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +19,7 @@ from tidemark.streaming.ingest import ingest, read_topic, run_to_end
 
 def _topic(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> DataFrame:
     if options.records:
-        folder, name = os.path.split(options.records.rstrip("/"))
-        if name.endswith(".parquet"):  # a single file, or a table of that name
-            return read_topic(spark, spool=folder, glob=name)
-        return read_topic(spark, spool=options.records)
+        return read_topic(spark, spool=options.records.rstrip("/"))
     return read_topic(spark, kafka={"kafka.bootstrap.servers": options.kafka}, topic=options.topic or feed.topic, starting="latest")
 
 
