@@ -21,7 +21,7 @@ from tidemark.llm.line_dedup import PerfectHash, drop_repeated_lines
 from tidemark.llm.quality_rules import measure
 from tidemark.llm.queries import tokenizer_file
 from tidemark.llm.substring_dedup import drop_repeated_passages
-from tidemark.llm.text_arrays import hash_spans, split_lines, split_words, strip, utf8
+from tidemark.llm.text_arrays import are_in, hash_spans, split_lines, split_words, strip, utf8
 
 SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 
@@ -294,3 +294,9 @@ def test_digests_are_of_the_whole_text(spark):
     text = "é" * 10
     row = spark.createDataFrame([(text,)], "t string").select(F.sha2("t", 256).alias("h")).first()
     assert row.h == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_sorted_values_among_sorted_keys():
+    values = np.array([0, 3, 3, 7, 2**64 - 1], np.uint64)
+    for keys in ([], [3], [0, 7], [2**64 - 1], [1, 2, 8]):
+        assert are_in(values, np.array(keys, np.uint64)).tolist() == [int(v) in keys for v in values]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import shards
 from tidemark.llm.components import written
-from tidemark.llm.text_arrays import gather, hash_spans, hash_windows, lower, mix, split_words, strings, utf8
+from tidemark.llm.text_arrays import are_in, gather, hash_spans, hash_windows, lower, mix, split_words, strings, utf8
 
 # No phrase goes over these; space and tab only part its words.
 PIECE_ENDS = np.zeros(256, dtype=bool)
@@ -78,7 +78,8 @@ def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
 
     def collect(key: tuple[pa.Scalar], table: pa.Table, answers: pa.Table) -> pa.Table:
         raw, starts, ends, text, sequences = _sequences(table, longest)
-        keys = np.unique(np.concatenate([h for _, h in sequences]) & ASKED_BITS)
+        # With counts it sorts, which takes far less time than the hash table that it builds without.
+        keys, _ = np.unique(np.concatenate([h for _, h in sequences]) & ASKED_BITS, return_counts=True)
         keys = keys[shards.read_answers(answers, 0, layout.cut(keys), len(keys))]
         lang = table["lang"].combine_chunks()
         totals = pa.table({"lang": lang.take(pa.array(text)), "n": np.ones(len(text), np.int64)}).group_by("lang").aggregate([("n", "sum")])
@@ -90,10 +91,9 @@ def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
         for size_, (at, hashes) in enumerate(sequences, 1):
             if not len(keys):
                 break
-            frequent = np.isin(hashes & ASKED_BITS, keys)
-            at, hashes = at[frequent], hashes[frequent]
-            _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-            at = at[first]
+            distinct, first, n = np.unique(hashes, return_index=True, return_counts=True)
+            frequent = are_in(distinct & ASKED_BITS, keys)
+            at, n = at[first[frequent]], n[frequent]
             out.append(pa.table({"lang": lang.take(pa.array(text[at])), "words": pa.array([size_] * len(at), pa.int32()),
                                  "phrase": strings(spaced, place[at], place[at + size_] - 1), "n": n}))
         return pa.concat_tables(out)

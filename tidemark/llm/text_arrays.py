@@ -35,6 +35,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def are_in(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each value is among the keys, both sorted."""
+    if not len(keys):
+        return np.zeros(len(values), dtype=bool)
+    return keys[np.minimum(np.searchsorted(keys, values), len(keys) - 1)] == values
+
+
 def give_back_memory() -> None:
     """Return freed memory to the system.
 
