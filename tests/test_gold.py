@@ -75,6 +75,18 @@ def test_suspicious_equals_a_plain_comparison_of_all_pairs(spark):
     assert got == want and {True, False} == {f[2] for f in want.values()} == {f[1] for f in want.values()}
 
 
+def test_suspicious_keeps_repeated_ids_and_rows_without_time_or_customer(spark):
+    # "b" has too few readable times for a burst; rows without a customer count as one customer's.
+    rows = [("same", "a", 60 * i, 5.0, "Pune") for i in range(5)] + [("late", "a", 3600 + 240, 5.0, "Delhi")]
+    rows += [(f"b{i}", "b", "soon" if i else 0, 1e5 if i < 3 else 5.0, f"city {i}") for i in range(9)]
+    rows += [(f"n{i}", None, 60 * i, 5.0, "Pune") for i in range(5)]
+    got = [(r["transaction_id"], r["event_time"] is None, r["high_value"], r["frequent"], r["moved"])
+           for r in suspicious(made_up_transactions(spark, rows)).collect()]
+    assert sorted(got) == [("b0", False, True, False, False), ("b1", True, True, False, False), ("b2", True, True, False, False),
+                           ("late", False, False, False, True), ("n4", False, False, True, False), ("same", False, False, True, False)]
+    assert suspicious(made_up_transactions(spark, rows).limit(0)).count() == 0
+
+
 def test_busy_customer_meets_overlapping_versions_in_many_tasks(spark):
     def day(n):
         return START + timedelta(days=n)

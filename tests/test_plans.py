@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.feeds import TRANSACTIONS
 from tidemark.operators.quality import dedupe, since, stage_latest, validate
+from tidemark.operators.screening import suspicious
 from tidemark.plans.control import pending_increment_size
 from tidemark.schemas import TRANSACTION_BRONZE
 from tidemark.sources.lake import append_layer, read_layer, table_path
@@ -41,3 +42,8 @@ def test_staging_projects_only_needed_columns(spark, sf01):
 def test_backlog_pushes_the_mark_to_the_scan(spark, sf01):
     text = plan(pending_increment_size(spark, sf01))
     assert "GreaterThan(ingestion_time," in text and "NestedLoop" not in text and "Cartesian" not in text
+
+
+def test_screening_scans_shuffles_and_sorts_transactions_once(spark, sf01):
+    text = plan(suspicious(spark.read.parquet(table_path(sf01, "txn_bronze"))))
+    assert text.count("FileScan") == 1 and text.count("Exchange hashpartitioning") == 1 == text.count("Sort [")

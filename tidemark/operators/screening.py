flag_suspicious_transactions: read and shuffle transactions once

Symptom: Fraud screening moved far more data between tasks than it read, and removed duplicate transactions three times.
Evidence: Over 1.8 million transactions, 547 MB of shuffle written and 962 MB read; the plan had 7 exchanges (2 of them reused), 9 sorts and 6 windows. Rows with a time, the ends of their hours and rows without a time were separate branches over the same input.
Fix: One branch sends each row to its customer's slot of two hours, and rows of a slot's last hour to the next slot as well, there with only time and city. One sort in order of time then gives both the burst and the last other city. Rows without a time are spread by their hash.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1054 -> 529 s, shuffle 5.85 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5566 -> 1966 s, shuffle 35.58 -> 23.23 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1034 -> 632 s, shuffle 5.85 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -9,6 +9,8 @@ from tidemark.feeds import CUSTOMER_KEY
 from tidemark.functions import parse_iso_utc
 
 KEY = CUSTOMER_KEY
+# Longer slots repeat fewer rows, shorter ones spread a busy customer over more tasks.
+SLOT_SPANS = 2
 
 
 def comparable_city(city: Column) -> Column:
@@ -17,37 +19,41 @@ def comparable_city(city: Column) -> Column:
     return F.when(name != "", name)
 
 
-def recent_activity(rows: DataFrame, span_seconds: int) -> DataFrame:
-    """Adds ``recent``: number, least and greatest city of the customer's rows up to ``span_seconds`` before each.
+def recent_activity(rows: DataFrame, span_seconds: int, count: int) -> DataFrame:
+    """Adds two times of the same customer, each NULL or older if it isn't within ``span_seconds`` before the row.
 
-    ``rows`` have ``customer_id``, ``event_time`` (not NULL) and ``_city``; both ends of the span count.
+    ``nth_last``: of the last ``count`` rows up to this one, the time of the first.
+    ``elsewhere``: the last time in another city. ``rows`` have ``customer_id``,
+    ``event_time`` and ``_city``. Rows of the same time count for each other.
 
-    Time is cut into slots as long as the span, and a customer's slots go to
-    different tasks. A row's span is then the start of its own slot and the end of
-    the slot before. Both are running totals, one read forwards and one backwards,
-    so the work grows with the rows even if a slot holds very many.
+    Time is cut into slots of a few spans, and a customer's slots go to different
+    tasks. Rows in the last span of a slot are also sent to the next one. A slot is
+    read once in order of time with running values, so the work grows with the rows
+    even if a slot holds very many.
     """
-    span = span_seconds * 1_000_000
-    timed = rows.withColumn("_at", F.unix_micros("event_time")).withColumn("_slot", F.floor(F.col("_at") / F.lit(span)))
-    # Range frames: rows of the same time count for each other.
-    slot = Window.partitionBy(KEY, "_slot")
-    forwards = slot.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    backwards = slot.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    def slot(seconds: Column) -> Column:
+        return F.floor(seconds / F.lit(SLOT_SPANS * span_seconds))
 
-    def totals(window: Window) -> Column:
-        return F.struct(F.count(F.lit(1)).over(window).alias("n"), F.min("_city").over(window).alias("low"),
-                        F.max("_city").over(window).alias("high"))
+    at, copy = F.unix_seconds("event_time"), F.col("_copy")
+    needed = (rows.withColumn("_copy", F.explode(F.array(F.lit(False), F.lit(True))))
+              .where(~copy | (slot(at + span_seconds) != slot(at))))
+    # Rows without a time are in no slot; their hash spreads them, as a customer may have many.
+    placed = F.coalesce(slot(F.when(copy, at + span_seconds).otherwise(at)), F.xxhash64(*rows.columns))
+    slots = needed.select(
+        KEY, "event_time", "_city", "_copy", placed.alias("_slot"),
+        *(F.when(~copy, F.col(c)).alias(c) for c in rows.columns if c not in (KEY, "event_time", "_city")))
 
-    # The end of a slot as seen from each of its times, one span later.
-    ends = (timed.select(KEY, "_slot", "_at", "_city").withColumn("_end", totals(backwards))
-            .select(KEY, (F.col("_slot") + 1).alias("_slot"), (F.col("_at") + span).alias("_at"), "_end").distinct())
-    own = timed.withColumn("_start", totals(forwards))
-    both = own.unionByName(ends, allowMissingColumns=True)
-    # Of the times in the slot before, the first that is not too long ago.
-    both = both.withColumn("_end", F.last("_end", ignorenulls=True).over(backwards)).where(F.col("_start").isNotNull())
-    recent = F.struct((F.col("_start.n") + F.coalesce("_end.n", F.lit(0))).alias("n"),
-                      F.least("_start.low", "_end.low").alias("low"), F.greatest("_start.high", "_end.high").alias("high"))
-    return both.withColumn("recent", recent).select(*rows.columns, "recent")
+    in_order = Window.partitionBy(KEY, "_slot").orderBy("event_time")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.when(F.col("_city").isNotNull(), F.col("event_time"))
+    steps = slots.select("*", F.lag("event_time", count - 1).over(in_order).alias("_nth"),
+                         F.last("_city", ignorenulls=True).over(before).alias("_from"),
+                         F.last(known, ignorenulls=True).over(before).alias("_left"))
+    # Up to a row, the last change of city left the last other city.
+    left = F.when(F.col("_from") != F.col("_city"), F.col("_left"))
+    found = steps.withColumns({"nth_last": F.max("_nth").over(so_far), "elsewhere": F.max(left).over(so_far)})
+    return found.where(~copy).select(*rows.columns, "nth_last", "elsewhere")
 
 
 def suspicious(transactions: DataFrame, *, amount_limit: float = 100_000, span_seconds: int = 3600,
@@ -59,13 +65,12 @@ def suspicious(transactions: DataFrame, *, amount_limit: float = 100_000, span_s
     one of those was in another city; an unknown city differs from none. Rows
     without a readable event time can only be ``high_value``.
     """
-    high = F.coalesce((F.col("amount") >= amount_limit) & ~F.isnan("amount"), F.lit(False))
     rows = transactions.select("transaction_id", KEY, parse_iso_utc(F.col("event_timestamp")).alias("event_time"), "amount", "city",
-                               comparable_city(F.col("city")).alias("_city"), high.alias("high_value"))
-    timed = recent_activity(rows.where(F.col("event_time").isNotNull()), span_seconds)
-    other_city = (F.col("recent.low") != F.col("_city")) | (F.col("recent.high") != F.col("_city"))
-    flagged = timed.withColumns({"frequent": F.col("recent.n") >= count_limit, "moved": F.coalesce(other_city, F.lit(False))})
-    no = F.lit(False)
-    untimed = rows.where(F.col("event_time").isNull()).withColumns({"frequent": no, "moved": no})
-    return (flagged.drop("recent").unionByName(untimed).where("high_value OR frequent OR moved")
+                               comparable_city(F.col("city")).alias("_city"))
+    since = F.col("event_time") - F.make_dt_interval(secs=F.lit(span_seconds))
+    flags = {"high_value": (F.col("amount") >= amount_limit) & ~F.isnan("amount"), "frequent": F.col("nth_last") >= since,
+             "moved": F.col("_city").isNotNull() & (F.col("elsewhere") >= since)}
+    seen = recent_activity(rows, span_seconds, count_limit)
+    return (seen.withColumns({name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()})
+            .where("high_value OR frequent OR moved")
             .select("transaction_id", KEY, "event_time", "amount", "city", "high_value", "frequent", "moved"))
