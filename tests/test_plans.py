@@ -1,11 +1,12 @@
 """Physical plan checks: pruning, no Python in the hot path, partial top-1 before shuffles."""
 
 import tempfile
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
 from tidemark.feeds import TRANSACTIONS
-from tidemark.operators.quality import dedupe, since, stage_latest, validate
+from tidemark.operators.quality import dedupe, on_days, since, stage_latest, validate
 from tidemark.operators.screening import suspicious
 from tidemark.plans.control import pending_increment_size
 from tidemark.schemas import TRANSACTION_BRONZE
@@ -47,3 +48,14 @@ def test_backlog_pushes_the_mark_to_the_scan(spark, sf01):
 def test_screening_scans_shuffles_and_sorts_transactions_once(spark, sf01):
     text = plan(suspicious(spark.read.parquet(table_path(sf01, "txn_bronze"))))
     assert text.count("FileScan") == 1 and text.count("Exchange hashpartitioning") == 1 == text.count("Sort [")
+
+
+def test_range_of_days_is_compared_in_the_scan(spark, tmp_path):
+    days = [date(2023, 12, 1) + timedelta(days=5 * n) for n in range(90)]
+    rows = [(d.year, d.month, d.day) for d in days] + [(None, 6, 12), (2024, None, 12), (2024, 6, None)]
+    spark.createDataFrame(rows, "year int, month int, day int").write.parquet(f"{tmp_path}/t")
+    table = spark.read.parquet(f"{tmp_path}/t")
+    for first, last in ((days[3], days[3]), (days[2], days[4]), (days[5], days[8]), (days[1], days[80]), (days[4], days[3])):
+        assert sorted(date(*r) for r in on_days(table, first, last).collect()) == [d for d in days if first <= d <= last]
+    pushed = plan(on_days(table, days[2], days[4])).split("PushedFilters: ")[1]
+    assert "GreaterThan(year," in pushed.split("ReadSchema")[0]
